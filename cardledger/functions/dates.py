@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 DATE_PATTERN = r"^\[?([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, DATE_PATTERN, group).try_cast("int")
+def parse_payment_date(text: Column) -> Column:
+    """``TIMESTAMP_NTZ`` of a payment date text, NULL when it is not valid.
 
+    One pattern match checks the shape; the five numbers are then read with a
+    single split on the separators, and the calendar check is left to
+    ``try_make_timestamp_ntz`` (30 February or hour 25 give NULL).
+    """
+    parts = F.split(F.regexp_replace(text, r"^\[", ""), "[/ :]")
 
-def parse_payment_date(text: Column) -> Column:
-    """``TIMESTAMP_NTZ`` of a payment date text, NULL when it is not valid."""
-    yy = _part(text, 3)
+    def part(i: int) -> Column:
+        return F.get(parts, i).cast("int")
+
+    yy = part(2)
     year = F.when(yy >= 70, yy + 1900).otherwise(yy + 2000)
-    ts = F.try_make_timestamp_ntz(
-        year, _part(text, 1), _part(text, 2), _part(text, 4), _part(text, 5), F.lit(0)
-    )
+    ts = F.try_make_timestamp_ntz(year, part(0), part(1), part(3), part(4), F.lit(0))
     return F.when(text.rlike(DATE_PATTERN), ts)

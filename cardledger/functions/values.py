@@ -35,9 +35,12 @@ def parse_amount(text: Column) -> Column:
     return F.when(is_plain_decimal(text) & fits, exact.cast(MONEY))
 
 
-def amount_is_invalid(text: Column) -> Column:
-    """True for a non-empty amount that is not a representable plain decimal."""
-    return text.isNotNull() & parse_amount(text).isNull()
+def amount_is_invalid(text: Column, parsed: Column | None = None) -> Column:
+    """True for a non-empty amount that is not a representable plain decimal.
+
+    ``parsed`` is the already parsed amount, when the caller has it.
+    """
+    return text.isNotNull() & (parse_amount(text) if parsed is None else parsed).isNull()
 
 
 def parse_coordinate(text: Column, bound: float) -> Column:
@@ -46,6 +49,6 @@ def parse_coordinate(text: Column, bound: float) -> Column:
     return F.when(is_plain_decimal(text) & (F.abs(value) <= F.lit(bound)), value)
 
 
-def coordinate_is_invalid(text: Column, bound: float) -> Column:
+def coordinate_is_invalid(text: Column, bound: float, parsed: Column | None = None) -> Column:
     """True for a non-empty coordinate that is not a plain decimal in range."""
-    return text.isNotNull() & parse_coordinate(text, bound).isNull()
+    return text.isNotNull() & (parse_coordinate(text, bound) if parsed is None else parsed).isNull()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import parse_payment_date
-from cardledger.functions.fields import decoded_fields, split_fields
+from cardledger.functions.fields import split_fields, unquote_field
 from cardledger.functions.values import (
     amount_is_invalid,
     coordinate_is_invalid,
@@ -43,6 +43,7 @@ from cardledger.schema import (
     LEDGER_COLUMNS,
     REASON_AMOUNT,
     REASON_COORDINATE,
+    REASON_ENCODING,
     REASON_FIELD_COUNT,
 )
 
@@ -70,45 +71,70 @@ def record_ids(lines: DataFrame, header: str = HEADER_TEXT) -> DataFrame:
     return number_in_order(records, "file_name", "line_no", id_col="txn_id")
 
 
-def _fields(prefix_col: str = "_fields") -> list[Column]:
-    arr = F.col(prefix_col)
-    return [F.get(arr, i).alias(f"f{i}") for i in range(FIELD_COUNT)]
-
-
 def decode_records(numbered: DataFrame) -> DataFrame:
     """Raw text fields f0..f10 and the field count of every numbered line."""
-    return (
-        numbered.withColumn("_fields", decoded_fields(F.col("line")))
-        .select("txn_id", F.size("_fields").cast("int").alias("n_fields"), *_fields())
+    raw = F.col("_raw")
+    return numbered.withColumn("_raw", split_fields(F.col("line"))).select(
+        "txn_id",
+        F.size(raw).cast("int").alias("n_fields"),
+        *(unquote_field(F.get(raw, i)).alias(f"f{i}") for i in range(FIELD_COUNT)),
     )
 
 
-def parse_fields(fields: Column) -> dict[str, Column]:
-    """Typed ledger values from a decoded field array (11 fields expected)."""
-    return {
-        "ts": parse_payment_date(F.get(fields, F_DATE)),
-        "amount": parse_amount(F.get(fields, F_AMOUNT)),
-        "card": F.get(fields, F_CARD),
-        "name": F.get(fields, F_NAME),
-        "city": F.get(fields, F_CITY),
-        "account": F.get(fields, F_ACCOUNT),
-        "lat": parse_coordinate(F.get(fields, F_LAT), 90.0),
-        "lon": parse_coordinate(F.get(fields, F_LON), 180.0),
-        "description": F.get(fields, F_DESCRIPTION),
-    }
+# Fields the ledger reads; the reference (1) and channel (7) fields are dropped.
+USED_FIELDS = (F_DATE, F_AMOUNT, F_CARD, F_NAME, F_CITY, F_ACCOUNT, F_LAT, F_LON, F_DESCRIPTION)
+STAGING_COLUMNS = ("_n", *(f"_f{i}" for i in USED_FIELDS), "_amount", "_lat", "_lon")
 
 
-def reject_reason(fields: Column) -> Column:
-    """First failed check of a decoded record, NULL when it is accepted."""
-    return (
-        F.when(F.size(fields) != FIELD_COUNT, F.lit(REASON_FIELD_COUNT))
-        .when(amount_is_invalid(F.get(fields, F_AMOUNT)), F.lit(REASON_AMOUNT))
+def stage_records(df: DataFrame, line: Column, valid: Column | None = None) -> DataFrame:
+    """Adds the staged fields of ``line`` and the record's ``reason``.
+
+    Every used field is unquoted once and amount and coordinates are parsed
+    once; the reject reason is derived from those parsed values.  ``valid``
+    marks records whose text could be decoded at all (reason ``encoding``).
+    Drop ``STAGING_COLUMNS`` after taking ``typed_columns``.
+    """
+    raw = F.col("_raw")
+    staged = df.withColumn("_raw", split_fields(line)).select(
+        *df.columns,
+        F.size(raw).alias("_n"),
+        *(unquote_field(F.get(raw, i)).alias(f"_f{i}") for i in USED_FIELDS),
+    )
+    staged = staged.select(
+        "*",
+        parse_amount(F.col(f"_f{F_AMOUNT}")).alias("_amount"),
+        parse_coordinate(F.col(f"_f{F_LAT}"), 90.0).alias("_lat"),
+        parse_coordinate(F.col(f"_f{F_LON}"), 180.0).alias("_lon"),
+    )
+    reason = (
+        F.when(F.col("_n") != FIELD_COUNT, F.lit(REASON_FIELD_COUNT))
+        .when(amount_is_invalid(F.col(f"_f{F_AMOUNT}"), F.col("_amount")), F.lit(REASON_AMOUNT))
         .when(
-            coordinate_is_invalid(F.get(fields, F_LAT), 90.0)
-            | coordinate_is_invalid(F.get(fields, F_LON), 180.0),
+            coordinate_is_invalid(F.col(f"_f{F_LAT}"), 90.0, F.col("_lat"))
+            | coordinate_is_invalid(F.col(f"_f{F_LON}"), 180.0, F.col("_lon")),
             F.lit(REASON_COORDINATE),
         )
     )
+    if valid is not None:
+        reason = F.when(~valid, F.lit(REASON_ENCODING)).otherwise(reason)
+    return staged.withColumn("reason", reason)
+
+
+def typed_columns() -> list[Column]:
+    """Ledger values of a staged record; NULL for rejected records."""
+    accepted = F.col("reason").isNull()
+    values = {
+        "ts": parse_payment_date(F.col(f"_f{F_DATE}")),
+        "amount": F.col("_amount"),
+        "card": F.col(f"_f{F_CARD}"),
+        "name": F.col(f"_f{F_NAME}"),
+        "city": F.col(f"_f{F_CITY}"),
+        "account": F.col(f"_f{F_ACCOUNT}"),
+        "lat": F.col("_lat"),
+        "lon": F.col("_lon"),
+        "description": F.col(f"_f{F_DESCRIPTION}"),
+    }
+    return [F.when(accepted, expr).alias(name) for name, expr in values.items()]
 
 
 def check_records(numbered: DataFrame) -> DataFrame:
@@ -117,18 +143,8 @@ def check_records(numbered: DataFrame) -> DataFrame:
     Columns: the ledger columns, ``file_name``, ``line_no``, ``line``, ``reason``.
     Typed values of rejected rows are NULL.
     """
-    fields = decoded_fields(F.col("line"))
-    staged = numbered.withColumn("_fields", fields).withColumn("reason", reject_reason(F.col("_fields")))
-    accepted = F.col("reason").isNull()
-    typed = parse_fields(F.col("_fields"))
-    return staged.select(
-        "txn_id",
-        *(F.when(accepted, expr).alias(name) for name, expr in typed.items()),
-        "file_name",
-        "line_no",
-        "line",
-        "reason",
-    )
+    staged = stage_records(numbered, F.col("line"))
+    return staged.select("txn_id", *typed_columns(), "file_name", "line_no", "line", "reason")
 
 
 def ledger(checked: DataFrame) -> DataFrame:
@@ -149,7 +165,7 @@ def build_ledger(lines: DataFrame, header: str = HEADER_TEXT) -> tuple[DataFrame
 
 def payment_date_texts(numbered: DataFrame) -> DataFrame:
     """Distinct non-NULL date texts (field 0) with their parsed timestamp."""
-    date_text = F.get(decoded_fields(F.col("line")), F_DATE)
+    date_text = unquote_field(F.get(split_fields(F.col("line")), F_DATE))
     return (
         numbered.select(date_text.alias("date_text"))
         .filter(F.col("date_text").isNotNull())

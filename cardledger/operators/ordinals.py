@@ -9,8 +9,8 @@ How it scales: keys are cut into blocks ``(group, major, minor >> block_bits)``.
 A block holds at most ``2**block_bits`` distinct keys, so the window that ranks
 keys inside a block is bounded no matter how skewed a file or partition is.
 Each block's key count is aggregated into a small table (one row per block),
-whose running sum gives every block its starting offset; that table is joined
-back to the rows (AQE broadcasts it when it is small at run time).  Rows with
+whose running sum gives every block its starting offset; that table is
+merge-joined back to the rows without moving them again.  Rows with
 equal keys are copies of one record: one of them is kept.
 
 The result does not depend on how the input is split, so a recomputation after
@@ -58,8 +58,11 @@ def number_in_order(
         *block_keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
     )
 
+    # The ranked rows are already hash-partitioned and sorted by the block
+    # keys, so a merge join moves only the small offsets table and keeps the
+    # rows where they are, spread over the window's partitions.
     return (
-        ranked.join(offsets, on=block_keys, how="inner")
+        ranked.join(offsets.hint("merge"), on=block_keys, how="inner")
         .withColumn(id_col, (F.col("_offset") + F.col("_rank")).cast("bigint"))
         .drop("_block", "_rank", "_offset")
     )

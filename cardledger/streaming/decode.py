@@ -20,10 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.fields import decoded_fields
-from cardledger.operators.ingest import parse_fields, reject_reason
+from cardledger.operators.ingest import stage_records, typed_columns
 from cardledger.operators.ordinals import number_in_order
-from cardledger.schema import HEADER_TEXT, MICRO_BATCH_SECONDS, REASON_ENCODING
+from cardledger.schema import HEADER_TEXT, MICRO_BATCH_SECONDS
 
 STREAM_LEDGER_COLUMNS = (
     "batch_start", "txn_id", "partition", "offset",
@@ -48,19 +47,9 @@ def carries_record(value: Column, header: str = HEADER_TEXT) -> Column:
 
 def _decode(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
-    valid = F.is_valid_utf8(text)
-    staged = messages.withColumn("_valid", valid).withColumn(
-        "_fields", F.when(F.col("_valid"), decoded_fields(text))
-    )
-    reason = F.when(~F.col("_valid"), F.lit(REASON_ENCODING)).otherwise(reject_reason(F.col("_fields")))
-    staged = staged.withColumn("reason", reason)
-    accepted = F.col("reason").isNull()
-    typed = parse_fields(F.col("_fields"))
-    return staged.select(
-        *messages.columns,
-        *(F.when(accepted, expr).alias(name) for name, expr in typed.items()),
-        "reason",
-    )
+    with_text = messages.withColumn("_valid", F.is_valid_utf8(text))
+    staged = stage_records(with_text, F.when(F.col("_valid"), text), valid=F.col("_valid"))
+    return staged.select(*messages.columns, *typed_columns(), "reason")
 
 
 def accepted_messages(messages: DataFrame, seconds: int = MICRO_BATCH_SECONDS,
