@@ -22,8 +22,6 @@ open when a bounded run ends.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +32,10 @@ from cardledger.storage import new_work_path
 from cardledger.streaming.decode import check_messages, stream_ledger, stream_rejects, with_batches
 from cardledger.streaming.metrics import TEXT_OUTPUTS, TOPIC_OUTPUTS
 
-_FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+# Window bounds and watermarks are kept as epoch microseconds (UTC), so no
+# driver-side time zone is involved.
+_FAR_FUTURE = 253_402_300_799_000_000  # 9999-12-31 23:59:59 UTC
+_MICROS = 1_000_000
 
 
 class SpeedLayer:
@@ -45,7 +46,7 @@ class SpeedLayer:
         self.spark = spark
         self.root = root.rstrip("/")
         self.publisher = publisher or FolderPublisher(f"{self.root}/topics")
-        self.lateness = dt.timedelta(seconds=lateness_seconds)
+        self.lateness = lateness_seconds * _MICROS
         self.batch_seconds = batch_seconds
 
     # ------------------------------------------------------------ paths
@@ -70,7 +71,7 @@ class SpeedLayer:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    def _progress_before(self, trigger: int) -> tuple[dt.datetime | None, dt.datetime | None]:
+    def _progress_before(self, trigger: int) -> tuple[int | None, int | None]:
         """(largest timestamp, end of emitted windows) recorded before ``trigger``."""
         if not self._exists(self.progress):
             return None, None
@@ -82,17 +83,20 @@ class SpeedLayer:
         )
         return row[0], row[1]
 
-    def _window_floor(self, ts: dt.datetime) -> dt.datetime:
-        epoch = int(ts.timestamp())
-        start = epoch - epoch % self.batch_seconds
-        return dt.datetime.fromtimestamp(start, tz=dt.timezone.utc)
+    def _window_floor(self, micros: int) -> int:
+        width = self.batch_seconds * _MICROS
+        return micros - micros % width
 
     # ------------------------------------------------------------ steps
     def handle(self, batch: DataFrame, trigger: int) -> None:
         """``foreachBatch`` callback: stage the trigger, emit closed windows."""
         staged = with_batches(batch.select(*MESSAGES_SCHEMA.names), self.batch_seconds)
         staged.write.mode("overwrite").parquet(f"{self.staged}/trigger={trigger}")
-        seen = self.spark.read.parquet(f"{self.staged}/trigger={trigger}").agg(F.max("timestamp")).first()[0]
+        seen = (
+            self.spark.read.parquet(f"{self.staged}/trigger={trigger}")
+            .agg(F.max(F.unix_micros("timestamp")))
+            .first()[0]
+        )
 
         max_before, emitted_until = self._progress_before(trigger)
         candidates = [t for t in (max_before, seen) if t is not None]
@@ -103,7 +107,7 @@ class SpeedLayer:
             emitted_until = close
         self.spark.createDataFrame(
             [(trigger, max_ts, emitted_until)],
-            "trigger bigint, max_timestamp timestamp, emitted_until timestamp",
+            "trigger bigint, max_timestamp bigint, emitted_until bigint",
         ).write.mode("overwrite").parquet(f"{self.progress}/at={trigger}")
 
     def flush(self) -> None:
@@ -114,15 +118,16 @@ class SpeedLayer:
         self.emit(emitted_until, _FAR_FUTURE, tag="emit=zflush")
         self.spark.createDataFrame(
             [(1 << 61, None, _FAR_FUTURE)],
-            "trigger bigint, max_timestamp timestamp, emitted_until timestamp",
+            "trigger bigint, max_timestamp bigint, emitted_until bigint",
         ).write.mode("overwrite").parquet(f"{self.progress}/at=flush")
 
-    def emit(self, start: dt.datetime | None, end: dt.datetime, *, tag: str) -> None:
-        """Decode, number and publish the windows in ``[start, end)``."""
+    def emit(self, start: int | None, end: int, *, tag: str) -> None:
+        """Decode, number and publish the windows starting in ``[start, end)`` (epoch µs)."""
         rows = self.spark.read.parquet(self.staged).drop("trigger")
-        cond = F.col("batch_start") < F.lit(end)
+        window = F.unix_micros("batch_start")
+        cond = window < F.lit(end)
         if start is not None:
-            cond = cond & (F.col("batch_start") >= F.lit(start))
+            cond = cond & (window >= F.lit(start))
         # A message replayed into two triggers is staged twice; numbering keeps
         # one row per (partition, offset).
         checked_path = f"{self.root}/ledger/{tag}"
