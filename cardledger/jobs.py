@@ -26,8 +26,14 @@ from cardledger.operators.ingest import (
     record_ids,
     rejects,
 )
-from cardledger.plans.batch import load_intake, read_ledger, read_rejects, run_batch_layer
-from cardledger.sources.tables import read_country_shapes, read_payment_lines, read_payment_messages
+from cardledger.plans.batch import load_intake, read_ledger, read_rejects, read_sourced_ledger, run_batch_layer
+from cardledger.plans import running
+from cardledger.sources.tables import (
+    read_country_shapes,
+    read_payment_lines,
+    read_payment_messages,
+    stream_payment_messages,
+)
 from cardledger.storage import checkpoint_root, new_work_path
 from cardledger.streaming import decode as sdecode
 from cardledger.streaming import metrics as smetrics
@@ -90,6 +96,14 @@ def rejects_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(_checked_lines(spark, tables_dir))
 
 
+def sourced_ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with ``file_name`` and ``line_no`` of each row."""
+    if _has_shared_folder(spark):
+        return read_sourced_ledger(spark, _intake(spark, tables_dir))
+    checked = _checked_lines(spark, tables_dir)
+    return checked.filter(F.col("reason").isNull()).select(*ledger(checked).columns, "file_name", "line_no")
+
+
 def checked_messages_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded, numbered topic messages (accepted and rejected) of the folder."""
     if not _has_shared_folder(spark):
@@ -247,6 +261,14 @@ def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.city_spelling_variants(ledger_of(spark, tables_dir))
 
 
+def reject_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reject_reasons_by_day(rejects_of(spark, tables_dir))
+
+
+def late_reported_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_reported_payments(sourced_ledger_of(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ geo
 
 
@@ -310,11 +332,20 @@ def stream_renters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_running_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sstate.running_city_counts(stream_ledger_of(spark, tables_dir))
+    """Runs the topic as a stream into a versioned running-count table."""
+    if not _has_shared_folder(spark):
+        return sstate.running_city_counts(stream_ledger_of(spark, tables_dir))
+    totals = running.running_city_counts(spark, new_work_path(spark, "running-city-counts"))
+    return totals.run_to_end(stream_payment_messages(spark, tables_dir))
 
 
 def stream_running_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sstate.running_commissions(stream_ledger_of(spark, tables_dir))
+    """Runs the topic as a stream into a versioned running-sum table per card."""
+    if not _has_shared_folder(spark):
+        return sstate.running_commissions(stream_ledger_of(spark, tables_dir))
+    totals = running.running_card_sums(spark, new_work_path(spark, "running-card-sums"))
+    totals.run_to_end(stream_payment_messages(spark, tables_dir))
+    return running.running_commissions(totals)
 
 
 def stream_deduplicated_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +365,12 @@ def stream_watermarked_city_counts(spark: SparkSession, tables_dir: str) -> Data
 
 
 def serving_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sstate.serving_city_counts(ledger_of(spark, tables_dir), stream_ledger_of(spark, tables_dir))
+    """Seeds the serving table with batch counts, then merges the topic stream."""
+    if not _has_shared_folder(spark):
+        return sstate.serving_city_counts(ledger_of(spark, tables_dir), stream_ledger_of(spark, tables_dir))
+    view = running.serving_view(spark, new_work_path(spark, "serving-city-counts"), ledger_of(spark, tables_dir))
+    view.run_to_end(stream_payment_messages(spark, tables_dir))
+    return running.serving_counts(view)
 
 
 def stream_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

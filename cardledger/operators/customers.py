@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.categories import is_leisure, is_rental
 from cardledger.schema import HIGH_VALUE_LIMIT, MONEY_SUM, RECENT_FROM, RECENT_UNTIL
+from cardledger.sinks.tables import VersionedTable, replace_rows
 
 
 def _total(amount: str = "amount"):
@@ -122,38 +123,16 @@ def upsert_customer_dimension(spark: SparkSession, updates: DataFrame, table_pat
     """Merge ``updates`` into the versioned customer table at ``table_path``.
 
     An account present in ``updates`` takes the new row; other accounts keep
-    their current row.  Each run writes a new version folder
-    (``version=N``) and the table is read from the highest one, so a failed
-    run never leaves a half-written current version.  Upserting the same rows
-    again yields the same table.
+    their current row.  Each run writes the next version of the table (see
+    ``sinks.tables.VersionedTable``), so a failed run never leaves a
+    half-written current version.  Upserting the same rows again yields the
+    same table.
     """
-    current_version = _latest_version(spark, table_path)
-    merged = updates
-    if current_version is not None:
-        current = spark.read.parquet(f"{table_path}/version={current_version}")
-        merged = updates.unionByName(current.join(updates.select("account"), on="account", how="left_anti"))
-    next_version = 0 if current_version is None else current_version + 1
-    merged.write.mode("errorifexists").parquet(f"{table_path}/version={next_version}")
-    return spark.read.parquet(f"{table_path}/version={next_version}")
+    table = VersionedTable(spark, table_path)
+    latest = table.latest_version()
+    version = 0 if latest is None else latest + 1
+    return table.update(version, lambda current: replace_rows(current, updates, ["account"]))
 
 
 def read_customer_dimension(spark: SparkSession, table_path: str) -> DataFrame:
-    version = _latest_version(spark, table_path)
-    if version is None:
-        raise FileNotFoundError(table_path)
-    return spark.read.parquet(f"{table_path}/version={version}")
-
-
-def _latest_version(spark: SparkSession, table_path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("version=") and fs.exists(done):
-            versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
+    return VersionedTable(spark, table_path).read()

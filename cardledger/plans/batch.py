@@ -64,6 +64,15 @@ def read_ledger(spark: SparkSession, intake_path: str) -> DataFrame:
     return spark.read.parquet(intake_path).filter(F.col("outcome") == ACCEPTED).select(*LEDGER_COLUMNS)
 
 
+def read_sourced_ledger(spark: SparkSession, intake_path: str) -> DataFrame:
+    """The ledger with the delivered file and line each row came from."""
+    return (
+        spark.read.parquet(intake_path)
+        .filter(F.col("outcome") == ACCEPTED)
+        .select(*LEDGER_COLUMNS, "file_name", "line_no")
+    )
+
+
 def read_rejects(spark: SparkSession, intake_path: str) -> DataFrame:
     """The quarantined lines of an intake table with their reason."""
     return spark.read.parquet(intake_path).filter(F.col("outcome") == REJECTED).select(*REJECT_COLUMNS)

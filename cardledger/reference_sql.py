@@ -271,6 +271,22 @@ STREAM_LATE_PAYMENTS_SQL = (
     + '  SELECT *, (epoch_us("timestamp") // 1000000) - CAST(epoch(ts) AS BIGINT) AS delay_seconds'
     + "  FROM sledger WHERE ts IS NOT NULL) l WHERE delay_seconds > 3600"
 )
+REJECT_REASONS_BY_DAY_SQL = (
+    "WITH " + NUMBERED_LINES_SQL + ","
+    + CHECKED_RECORDS_SQL.replace("{source}", "numbered")
+    + "\nSELECT CAST(regexp_extract(file_name, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS delivery_day, "
+    + "reason, count(*) AS lines FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2"
+)
+LATE_REPORTED_PAYMENTS_SQL = (
+    "WITH " + NUMBERED_LINES_SQL + ","
+    + CHECKED_RECORDS_SQL.replace("{source}", "numbered")
+    + ", d AS (SELECT CAST(regexp_extract(file_name, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS delivery_day, "
+    + "datediff('day', CAST(ts AS DATE), CAST(regexp_extract(file_name, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE)) "
+    + "AS late FROM typed)\n"
+    + "SELECT delivery_day, count(*) AS payments, count(*) FILTER (WHERE late > 0) AS late_payments, "
+    + "CAST(max(late) FILTER (WHERE late > 0) AS INT) AS max_days_late FROM d GROUP BY 1"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "payment_ledger": PAYMENT_LEDGER_SQL,
     "payment_rejects": PAYMENT_REJECTS_SQL,
@@ -319,4 +335,6 @@ ORACLE_SQL: dict[str, str] = {
     "stream_deduplicated_payments": STREAM_DEDUPLICATED_PAYMENTS_SQL,
     "stream_daily_city_counts": STREAM_DAILY_CITY_COUNTS_SQL,
     "stream_late_payments": STREAM_LATE_PAYMENTS_SQL,
+    "reject_reasons_by_day": REJECT_REASONS_BY_DAY_SQL,
+    "late_reported_payments": LATE_REPORTED_PAYMENTS_SQL,
 }

@@ -199,3 +199,46 @@ def test_late_payments_are_over_an_hour(spark):
     for r in late[:20]:
         arrival = r.arrival.replace(tzinfo=None)
         assert int((arrival - r.ts).total_seconds() // 1) == r.delay_seconds
+
+
+def test_running_totals_survive_restart_and_replay(spark, staged_files, workdir):
+    from cardledger.plans import running
+
+    files = staged_files
+    src = f"{workdir}/src"
+    os.makedirs(src)
+    for f in files[:2]:
+        shutil.copy2(f, src)
+    first = running.running_city_counts(spark, f"{workdir}/totals")
+    first.run_to_end(_stream(spark, src))
+    for f in files[2:]:
+        shutil.copy2(f, src)
+    resumed = running.running_city_counts(spark, f"{workdir}/totals")
+    result = rows_of_spark(resumed.run_to_end(_stream(spark, src)))
+    ledger = jobs.stream_ledger_of(spark, tables("sf0.001"))
+    assert result == rows_of_spark(state.running_city_counts(ledger))
+
+    # Replaying the last trigger rewrites its own version: nothing counts twice.
+    last = resumed.table.latest_version()
+    batch = spark.read.schema(MESSAGES_SCHEMA).parquet(files[-1])
+    resumed.handle(batch, last - 1)
+    assert rows_of_spark(resumed.result()) == result
+
+
+def test_serving_view_merges_both_layers(spark, staged_files, workdir):
+    from cardledger.plans import running
+
+    files = staged_files
+    src = f"{workdir}/src"
+    os.makedirs(src)
+    for f in files:
+        shutil.copy2(f, src)
+    batch_ledger = jobs.ledger_of(spark, tables("sf0.001"))
+    view = running.serving_view(spark, f"{workdir}/serving", batch_ledger)
+    view.run_to_end(_stream(spark, src))
+    got = running.serving_counts(view)
+    expected = state.serving_city_counts(batch_ledger, jobs.stream_ledger_of(spark, tables("sf0.001")))
+    assert rows_of_spark(got) == rows_of_spark(expected)
+    rows = got.collect()
+    assert sum(r.batch_count for r in rows) == batch_ledger.count()
+    assert all(r.total_count == r.batch_count + r.stream_count for r in rows)
