@@ -12,8 +12,11 @@ in two steps inside ``foreachBatch``:
    once, written as a ledger and rejects, and every output is derived from
    that ledger: five go to topics, two to text folders named by batch.
 
-Progress (largest timestamp seen, windows emitted) is one small row per
-trigger under ``state/progress``.  Offsets live in the query checkpoint, so a
+Progress (largest timestamp seen, windows emitted, triggers still holding
+open windows) is one small row per trigger in a versioned table under
+``state/progress``; each step reads one progress row and only the staged
+folders of pending triggers, so the cost per trigger does not grow with the
+age of the stream.  Offsets live in the query checkpoint, so a
 restart resumes where the last committed trigger ended; a replayed trigger
 re-stages and re-emits the same windows into the same folders, which are
 overwritten, so no file output is repeated.  ``flush`` emits the windows still
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.schema import MESSAGES_SCHEMA, MICRO_BATCH_SECONDS
+from cardledger.sinks.tables import VersionedTable
 from cardledger.sinks.topics import FolderPublisher
 from cardledger.sources.tables import stream_payment_messages
 from cardledger.storage import new_work_path
@@ -36,6 +40,8 @@ from cardledger.streaming.metrics import TEXT_OUTPUTS, TOPIC_OUTPUTS
 # driver-side time zone is involved.
 _FAR_FUTURE = 253_402_300_799_000_000  # 9999-12-31 23:59:59 UTC
 _MICROS = 1_000_000
+# Progress version written by ``flush``, after every trigger's version.
+_LAST_VERSION = 1 << 62
 
 
 class SpeedLayer:
@@ -48,6 +54,7 @@ class SpeedLayer:
         self.publisher = publisher or FolderPublisher(f"{self.root}/topics")
         self.lateness = lateness_seconds * _MICROS
         self.batch_seconds = batch_seconds
+        self._progress = VersionedTable(spark, f"{self.root}/state/progress")
 
     # ------------------------------------------------------------ paths
     @property
@@ -71,17 +78,27 @@ class SpeedLayer:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    def _progress_before(self, trigger: int) -> tuple[int | None, int | None]:
-        """(largest timestamp, end of emitted windows) recorded before ``trigger``."""
-        if not self._exists(self.progress):
-            return None, None
-        row = (
-            self.spark.read.parquet(self.progress)
-            .filter(F.col("trigger") < trigger)
-            .agg(F.max("max_timestamp"), F.max("emitted_until"))
-            .first()
+    def _progress_before(self, trigger: int) -> tuple[int | None, int | None, list[int]]:
+        """State after the last trigger before ``trigger``.
+
+        Returns (largest timestamp seen, end of emitted windows, triggers whose
+        staged rows still hold windows not emitted).  Progress is a versioned
+        table with one small row per trigger, so only one file is read.
+        """
+        version = self._progress.latest_version(below=trigger)
+        if version is None:
+            return None, None, []
+        row = self._progress.read(version).first()
+        return row.max_timestamp, row.emitted_until, list(row.pending or [])
+
+    def _write_progress(self, version: int, max_ts, emitted_until, pending: list[int]) -> None:
+        self._progress.write(
+            self.spark.createDataFrame(
+                [(max_ts, emitted_until, pending)],
+                "max_timestamp bigint, emitted_until bigint, pending array<bigint>",
+            ),
+            version,
         )
-        return row[0], row[1]
 
     def _window_floor(self, micros: int) -> int:
         width = self.batch_seconds * _MICROS
@@ -91,43 +108,51 @@ class SpeedLayer:
     def handle(self, batch: DataFrame, trigger: int) -> None:
         """``foreachBatch`` callback: stage the trigger, emit closed windows."""
         staged = with_batches(batch.select(*MESSAGES_SCHEMA.names), self.batch_seconds)
-        staged.write.mode("overwrite").parquet(f"{self.staged}/trigger={trigger}")
+        staged.write.mode("overwrite").parquet(self._staged_path(trigger))
         seen = (
-            self.spark.read.parquet(f"{self.staged}/trigger={trigger}")
+            self.spark.read.parquet(self._staged_path(trigger))
             .agg(F.max(F.unix_micros("timestamp")))
             .first()[0]
         )
 
-        max_before, emitted_until = self._progress_before(trigger)
+        max_before, emitted_until, pending = self._progress_before(trigger)
+        if seen is not None:
+            pending = sorted(set(pending) | {trigger})
         candidates = [t for t in (max_before, seen) if t is not None]
         max_ts = max(candidates) if candidates else None
         close = self._window_floor(max_ts - self.lateness) if max_ts is not None else None
         if close is not None and (emitted_until is None or close > emitted_until):
-            self.emit(emitted_until, close, tag=f"emit=t{trigger:012d}")
-            emitted_until = close
-        self.spark.createDataFrame(
-            [(trigger, max_ts, emitted_until)],
-            "trigger bigint, max_timestamp bigint, emitted_until bigint",
-        ).write.mode("overwrite").parquet(f"{self.progress}/at={trigger}")
+            still_open = self.emit(emitted_until, close, tag=f"emit=t{trigger:012d}", triggers=pending)
+            pending, emitted_until = still_open, close
+        self._write_progress(trigger, max_ts, emitted_until, pending)
 
     def flush(self) -> None:
         """Emit every window not emitted yet (end of a bounded run)."""
-        _, emitted_until = self._progress_before(1 << 62)
-        if not self._exists(self.staged):
-            return
-        self.emit(emitted_until, _FAR_FUTURE, tag="emit=zflush")
-        self.spark.createDataFrame(
-            [(1 << 61, None, _FAR_FUTURE)],
-            "trigger bigint, max_timestamp bigint, emitted_until bigint",
-        ).write.mode("overwrite").parquet(f"{self.progress}/at=flush")
-
-    def emit(self, start: int | None, end: int, *, tag: str) -> None:
-        """Decode, number and publish the windows starting in ``[start, end)`` (epoch µs)."""
-        rows = self.spark.read.parquet(self.staged).drop("trigger")
+        max_ts, emitted_until, pending = self._progress_before(_LAST_VERSION)
+        if pending:
+            self.emit(emitted_until, _FAR_FUTURE, tag="emit=zflush", triggers=pending)
+        self._write_progress(_LAST_VERSION, max_ts, _FAR_FUTURE, [])
+
+    def _staged_path(self, trigger: int) -> str:
+        return f"{self.staged}/trigger={trigger}"
+
+    def emit(self, start: int | None, end: int, *, tag: str, triggers: list[int]) -> list[int]:
+        """Decode, number and publish the windows starting in ``[start, end)`` (epoch µs).
+
+        Reads only the staged folders of ``triggers`` and returns those that
+        still hold windows at or after ``end``.
+        """
+        rows = self.spark.read.option("basePath", self.staged).parquet(
+            *(self._staged_path(t) for t in triggers)
+        )
         window = F.unix_micros("batch_start")
         cond = window < F.lit(end)
         if start is not None:
             cond = cond & (window >= F.lit(start))
+        open_triggers = [
+            r.trigger for r in rows.filter(window >= F.lit(end)).select("trigger").distinct().collect()
+        ]
+        rows = rows.drop("trigger")
         # A message replayed into two triggers is staged twice; numbering keeps
         # one row per (partition, offset).
         checked_path = f"{self.root}/ledger/{tag}"
@@ -156,6 +181,7 @@ class SpeedLayer:
                 .partitionBy("batch")
                 .text(f"{self.text_path(name)}/{tag}")
             )
+        return sorted(open_triggers)
 
     # ------------------------------------------------------------ running
     def start(self, messages: DataFrame, *, available_now: bool = True, processing_seconds: int = MICRO_BATCH_SECONDS):
