@@ -15,19 +15,31 @@ from pyspark.sql import functions as F
 DATE_PATTERN = r"^\[?([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
 
 
-def parse_payment_date(text: Column) -> Column:
-    """``TIMESTAMP_NTZ`` of a payment date text, NULL when it is not valid.
+def date_parts(text: Column) -> Column:
+    """The numbers of a date text split on its separators (``[`` removed)."""
+    return F.split(F.regexp_replace(text, r"^\[", ""), "[/ :]")
+
 
-    One pattern match checks the shape; the five numbers are then read with a
-    single split on the separators, and the calendar check is left to
-    ``try_make_timestamp_ntz`` (30 February or hour 25 give NULL).
+def timestamp_from_parts(text: Column, parts: Column) -> Column:
+    """``TIMESTAMP_NTZ`` of ``text`` given its ``date_parts``; NULL if not valid.
+
+    The pattern match checks the shape; ``try_make_timestamp_ntz`` does the
+    calendar check (30 February or hour 25 give NULL).
     """
-    parts = F.split(F.regexp_replace(text, r"^\[", ""), "[/ :]")
 
     def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
+        return F.get(parts, i).try_cast("int")
 
     yy = part(2)
     year = F.when(yy >= 70, yy + 1900).otherwise(yy + 2000)
     ts = F.try_make_timestamp_ntz(year, part(0), part(1), part(3), part(4), F.lit(0))
     return F.when(text.rlike(DATE_PATTERN), ts)
+
+
+def parse_payment_date(text: Column) -> Column:
+    """``TIMESTAMP_NTZ`` of a payment date text, NULL when it is not valid.
+
+    When parsing many rows, stage ``date_parts`` as its own column and use
+    ``timestamp_from_parts`` so the split runs once per row.
+    """
+    return timestamp_from_parts(text, date_parts(text))

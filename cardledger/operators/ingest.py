@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.dates import parse_payment_date
+from cardledger.functions.dates import date_parts, parse_payment_date, timestamp_from_parts
 from cardledger.functions.fields import split_fields, unquote_field
 from cardledger.functions.values import (
     amount_is_invalid,
@@ -83,7 +83,7 @@ def decode_records(numbered: DataFrame) -> DataFrame:
 
 # Fields the ledger reads; the reference (1) and channel (7) fields are dropped.
 USED_FIELDS = (F_DATE, F_AMOUNT, F_CARD, F_NAME, F_CITY, F_ACCOUNT, F_LAT, F_LON, F_DESCRIPTION)
-STAGING_COLUMNS = ("_n", *(f"_f{i}" for i in USED_FIELDS), "_amount", "_lat", "_lon")
+STAGING_COLUMNS = ("_n", *(f"_f{i}" for i in USED_FIELDS), "_date_parts", "_amount", "_lat", "_lon")
 
 
 def stage_records(df: DataFrame, line: Column, valid: Column | None = None) -> DataFrame:
@@ -95,13 +95,19 @@ def stage_records(df: DataFrame, line: Column, valid: Column | None = None) -> D
     Drop ``STAGING_COLUMNS`` after taking ``typed_columns``.
     """
     raw = F.col("_raw")
-    staged = df.withColumn("_raw", split_fields(line)).select(
+    # The split is produced by a generator (one row per one-element array), so
+    # a later filter on ``reason`` stops above it: pushing a filter through a
+    # projection copies the aliased expressions, and the regular-expression
+    # split would otherwise be re-evaluated once per field it feeds.
+    split_once = df.select(*df.columns, F.explode(F.array(split_fields(line))).alias("_raw"))
+    staged = split_once.select(
         *df.columns,
         F.size(raw).alias("_n"),
         *(unquote_field(F.get(raw, i)).alias(f"_f{i}") for i in USED_FIELDS),
     )
     staged = staged.select(
         "*",
+        date_parts(F.col(f"_f{F_DATE}")).alias("_date_parts"),
         parse_amount(F.col(f"_f{F_AMOUNT}")).alias("_amount"),
         parse_coordinate(F.col(f"_f{F_LAT}"), 90.0).alias("_lat"),
         parse_coordinate(F.col(f"_f{F_LON}"), 180.0).alias("_lon"),
@@ -124,7 +130,7 @@ def typed_columns() -> list[Column]:
     """Ledger values of a staged record; NULL for rejected records."""
     accepted = F.col("reason").isNull()
     values = {
-        "ts": parse_payment_date(F.col(f"_f{F_DATE}")),
+        "ts": timestamp_from_parts(F.col(f"_f{F_DATE}"), F.col("_date_parts")),
         "amount": F.col("_amount"),
         "card": F.col(f"_f{F_CARD}"),
         "name": F.col(f"_f{F_NAME}"),
