@@ -25,7 +25,7 @@ open when a bounded run ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.schema import MESSAGES_SCHEMA, MICRO_BATCH_SECONDS
@@ -163,14 +163,19 @@ class SpeedLayer:
         ledger = stream_ledger(checked)
         stream_rejects(checked).write.mode("overwrite").parquet(f"{self.root}/rejects/{tag}")
 
-        batch_id = tag
+        counts = []
         for name, metric in TOPIC_OUTPUTS.items():
-            self.publisher.publish(metric(ledger), name, batch_id)
+            observed = Observation(name)
+            out = metric(ledger)
+            self.publisher.publish(out.observe(observed, F.count(F.lit(1)).alias("rows")), name, tag)
+            counts.append((name, _observed_rows(observed, out)))
         for name, metric in TEXT_OUTPUTS.items():
             out = metric(ledger)
             value = F.to_json(F.struct(*[c for c in out.columns if c != "batch_start"]))
+            observed = Observation(name)
             (
-                out.select(
+                out.observe(observed, F.count(F.lit(1)).alias("rows"))
+                .select(
                     value.alias("value"),
                     F.date_format("batch_start", "yyyyMMddHHmmss").alias("batch"),
                 )
@@ -181,6 +186,11 @@ class SpeedLayer:
                 .partitionBy("batch")
                 .text(f"{self.text_path(name)}/{tag}")
             )
+            counts.append((name, _observed_rows(observed, out)))
+        # Rows written per output by this emission, overwritten on replay.
+        self.spark.createDataFrame(counts, "output string, rows bigint").write.mode("overwrite").parquet(
+            f"{self.root}/state/written/{tag}"
+        )
         return sorted(open_triggers)
 
     # ------------------------------------------------------------ running
@@ -194,16 +204,21 @@ class SpeedLayer:
 
     def output_rows(self) -> DataFrame:
         """``(output, rows)``: rows written so far for each of the seven outputs."""
-        counts = []
-        for name in TOPIC_OUTPUTS:
-            path = f"{self.root}/topics/{name}"
-            n = self.spark.read.text(path).count() if self._exists(path) else 0
-            counts.append((name, n))
-        for name in TEXT_OUTPUTS:
-            path = self.text_path(name)
-            n = self.spark.read.text(path).count() if self._exists(path) else 0
-            counts.append((name, n))
-        return self.spark.createDataFrame(counts, "output string, rows bigint")
+        names = [*TOPIC_OUTPUTS, *TEXT_OUTPUTS]
+        every = self.spark.createDataFrame([(n, 0) for n in names], "output string, rows bigint")
+        written = f"{self.root}/state/written"
+        if self._exists(written):
+            every = every.unionByName(self.spark.read.parquet(written).select("output", "rows"))
+        return every.groupBy("output").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
+def _observed_rows(observed: Observation, df: DataFrame) -> int:
+    """Rows seen while writing ``df``; a write with no tasks reports no
+    metrics, and then the (small, derived) frame is counted instead."""
+    try:
+        return int(observed.get.get("rows", 0))
+    except Exception:
+        return df.count()
 
 
 def run_speed_layer(spark: SparkSession, messages: DataFrame, root: str, **kwargs) -> DataFrame:

@@ -40,13 +40,7 @@ def read_delivered_files(spark: SparkSession, path: str, *, relative_to: str | N
     )
     file_name = F.col("_file")
     if relative_to is not None:
-        prefix = relative_to.rstrip("/") + "/"
-        file_name = F.regexp_replace(file_name, "^(file:)?/*" + _escape(prefix.lstrip("/")), "")
+        # Drop an optional URI scheme and the folder prefix, quoted literally.
+        prefix = relative_to.strip("/") + "/"
+        file_name = F.regexp_replace(file_name, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/*\Q" + prefix + r"\E", "")
     return numbered.select(file_name.alias("file_name"), "line_no", "line")
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)

@@ -127,13 +127,13 @@ def test_delivered_files_number_lines_across_splits(spark, workdir):
             fh.write("".join(f"line {k} {i:06d} {'x' * (i % 37)}\n" for i in range(1, 5001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
-        lines = read_delivered_files(spark, folder).collect()
+        lines = read_delivered_files(spark, folder, relative_to=workdir).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 15000
     for r in lines:
         k, i = r.line.split(" ")[1:3]
-        assert r.file_name.endswith(f"payments_{k}.csv")
+        assert r.file_name == f"big/payments_{k}.csv"
         assert r.line_no == int(i)
 
 
