@@ -81,7 +81,7 @@ def decode_records(numbered: DataFrame) -> DataFrame:
     )
 
 
-# Fields the ledger reads; the reference (1) and channel (7) fields are dropped.
+# Fields the ledger reads; the merchant reference (1) and channel (7) fields are dropped.
 USED_FIELDS = (F_DATE, F_AMOUNT, F_CARD, F_NAME, F_CITY, F_ACCOUNT, F_LAT, F_LON, F_DESCRIPTION)
 STAGING_COLUMNS = ("_n", *(f"_f{i}" for i in USED_FIELDS), "_date_parts", "_amount", "_lat", "_lon")
 

@@ -37,7 +37,7 @@ from cardledger.streaming.decode import check_messages, stream_ledger, stream_re
 from cardledger.streaming.metrics import TEXT_OUTPUTS, TOPIC_OUTPUTS
 
 # Window bounds and watermarks are kept as epoch microseconds (UTC), so no
-# driver-side time zone is involved.
+# Python-side time zone is involved.
 _FAR_FUTURE = 253_402_300_799_000_000  # 9999-12-31 23:59:59 UTC
 _MICROS = 1_000_000
 # Progress version written by ``flush``, after every trigger's version.
