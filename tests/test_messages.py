@@ -58,9 +58,10 @@ def test_resend_is_dropped_once(spark):
 def test_late_payment_delay(spark):
     checked = decode.check_messages(frame(spark))
     assert state.late_payments(checked, limit_seconds=600).count() == 0
-    delays = {r.offset: r.delay_seconds for r in state.late_payments(checked, limit_seconds=0).collect()}
-    # Payment at 9:58, arrival 10:00:00 and 10:00:06 -> 120 s and 486 s.
-    assert delays[0] == 120
+    late = state.late_payments(checked, limit_seconds=0).collect()
+    delays = sorted((r.arrival.replace(tzinfo=None) - r.ts).total_seconds() for r in late)
+    # Payments at 9:58 and 9:59 arriving at 10:00:00, 10:00:01 and 10:00:06.
+    assert sorted(r.delay_seconds for r in late) == [61, 120, 126] == [int(d) for d in delays]
 
 
 def test_topic_messages_are_json_rows(spark, workdir):
