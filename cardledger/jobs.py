@@ -273,7 +273,13 @@ def late_reported_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.payment_countries(ledger_of(spark, tables_dir), read_country_shapes(spark, tables_dir))
+    """Geolocations with their country, written as a table (read back)."""
+    ledger, shapes = ledger_of(spark, tables_dir), read_country_shapes(spark, tables_dir)
+    if not _has_shared_folder(spark):
+        return geo.payment_countries(ledger, shapes)
+    path = new_work_path(spark, "payment-countries")
+    geo.write_payment_countries(ledger, shapes, path)
+    return spark.read.parquet(path)
 
 
 def country_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

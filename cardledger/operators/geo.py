@@ -97,6 +97,11 @@ def payment_countries(ledger: DataFrame, shapes: DataFrame, **kwargs) -> DataFra
     return resolve_countries(points, shapes, **kwargs).select("txn_id", "lat", "lon", "city", "country")
 
 
+def write_payment_countries(ledger: DataFrame, shapes: DataFrame, path: str, **kwargs) -> None:
+    """Write the geolocations with their resolved country as a Parquet table."""
+    payment_countries(ledger, shapes, **kwargs).write.mode("errorifexists").parquet(path)
+
+
 def country_payment_totals(ledger: DataFrame, shapes: DataFrame, **kwargs) -> DataFrame:
     """``(country, payments, total_amount)`` per resolved country, 'N/A' included."""
     points = ledger.select("lat", "lon", "amount")

@@ -1,7 +1,9 @@
 """The batch layer: ingest delivered files once, then write the five reports.
 
 Ingest writes one *intake* table in a single pass over the lines, partitioned
-by ``outcome``: accepted rows form the ledger, rejected rows the quarantine.
+by ``outcome``: accepted rows form the ledger (``intake/outcome=accepted``),
+rejected rows the quarantine (``intake/outcome=rejected``); each of the two
+sibling folders is a Parquet table of its own.
 Reports then read the written ledger (column pruning and filter pushdown
 apply), so the files are decoded once for all reports and a lost executor
 never forces a re-decode of the input.

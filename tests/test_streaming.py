@@ -242,3 +242,36 @@ def test_serving_view_merges_both_layers(spark, staged_files, workdir):
     rows = got.collect()
     assert sum(r.batch_count for r in rows) == batch_ledger.count()
     assert all(r.total_count == r.batch_count + r.stream_count for r in rows)
+
+
+def test_watermarked_stream_emits_closed_windows_only(spark, staged_files, workdir):
+    files = staged_files
+    src = f"{workdir}/src"
+    os.makedirs(src)
+    for f in files:
+        shutil.copy2(f, src)
+    q = (
+        state.watermarked_city_counts_stream(_stream(spark, src), window="1 hour", delay="1 hour")
+        .writeStream.format("memory").queryName("watermarked").outputMode("append")
+        .option("checkpointLocation", f"{workdir}/ck_wm").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    emitted = spark.table("watermarked")
+    assert emitted.columns == ["window_start", "window_end", "city", "txn_count"]
+    ledger = decode.stream_ledger(jobs.checked_messages_of(spark, tables("sf0.001")))
+    total_with_ts = ledger.filter(F.col("ts").isNotNull()).count()
+    n = emitted.agg(F.sum("txn_count")).first()[0] or 0
+    assert 0 < n <= total_with_ts
+    keys = emitted.groupBy("window_start", "city").count().filter("count > 1").count()
+    assert keys == 0
+
+
+def test_stream_country_counts_add_up(spark):
+    folder = tables("sf0.001")
+    counts = jobs.stream_country_counts(spark, folder)
+    ledger = jobs.stream_ledger_of(spark, folder)
+    assert counts.agg(F.sum("payments")).first()[0] == ledger.count()
+    per_batch = {r.batch_start: r.n for r in ledger.groupBy("batch_start").agg(F.count(F.lit(1)).alias("n")).collect()}
+    summed = {r.batch_start: r.n for r in counts.groupBy("batch_start").agg(F.sum("payments").alias("n")).collect()}
+    assert per_batch == summed
+    assert counts.filter(F.col("country") != "N/A").count() > 0
