@@ -1,6 +1,6 @@
 """Sources: delivered files, landed tables and the payment topic."""
 
-from cardledger.sources.files import read_delivered_files
+from cardledger.sources.files import read_delivered_files, read_payment_csv
 from cardledger.sources.kafka import read_topic, subscribe
 from cardledger.sources.tables import (
     read_country_shapes,
@@ -12,6 +12,7 @@ from cardledger.sources.tables import (
 __all__ = [
     "read_country_shapes",
     "read_delivered_files",
+    "read_payment_csv",
     "read_payment_lines",
     "read_payment_messages",
     "read_topic",

@@ -44,3 +44,25 @@ def read_delivered_files(spark: SparkSession, path: str, *, relative_to: str | N
         prefix = relative_to.strip("/") + "/"
         file_name = F.regexp_replace(file_name, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/*\Q" + prefix + r"\E", "")
     return numbered.select(file_name.alias("file_name"), "line_no", "line")
+
+
+RAW_FIELDS = ("date", "ref", "amount", "card", "name", "city", "account", "channel", "lat", "lon", "description")
+
+
+def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files as eleven string columns plus ``_corrupt_record``.
+
+    Spark's CSV reader with every field as text (quote-aware, nothing trimmed)
+    and the malformed-line text kept in ``_corrupt_record``.  The ledger itself
+    is built from ``read_delivered_files``, which keeps file and line numbers.
+    """
+    schema = ", ".join(f"{name} string" for name in RAW_FIELDS) + ", _corrupt_record string"
+    return (
+        spark.read.schema(schema)
+        .option("header", "false")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )

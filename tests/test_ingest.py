@@ -226,3 +226,20 @@ def test_coordinates_in_range_only(spark):
     df = spark.createDataFrame([("90",), ("-90.0",), ("90.0001",), ("abc",), ("45.5",)], "t string")
     got = [r.c for r in df.select(parse_coordinate(F.col("t"), 90.0).alias("c")).collect()]
     assert got == [90.0, -90.0, None, None, 45.5]
+
+
+def test_raw_csv_scan_keeps_text(spark, workdir):
+    import os
+
+    from cardledger.sources.files import read_payment_csv
+
+    folder = f"{workdir}/csv"
+    os.makedirs(folder)
+    with open(f"{folder}/edge.csv", "w", encoding="utf-8") as fh:
+        fh.write(EDGE_FILE)
+    rows = read_payment_csv(spark, folder).collect()
+    assert len(rows) == 11
+    padded = [r for r in rows if r.name == "Ana "][0]
+    assert padded.city == "Lima  "
+    assert [r for r in rows if r.city == "Paris, TX"]
+    assert [r for r in rows if r.date == "1/5/09 1:00"][0]._corrupt_record == "1/5/09 1:00,x,10,Visa"
