@@ -76,6 +76,7 @@ def _intake(spark: SparkSession, tables_dir: str) -> str:
 
 
 def _checked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered and checked record lines, computed lazily (no shared folder)."""
     return check_records(record_ids(read_payment_lines(spark, tables_dir)))
 
 
@@ -91,6 +92,7 @@ def ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejects_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantined record lines of the folder's delivered files."""
     if _has_shared_folder(spark):
         return read_rejects(spark, _intake(spark, tables_dir))
     return rejects(_checked_lines(spark, tables_dir))
@@ -116,6 +118,7 @@ def checked_messages_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted, numbered topic messages of the folder."""
     return sdecode.stream_ledger(checked_messages_of(spark, tables_dir))
 
 
@@ -123,30 +126,37 @@ def stream_ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed ledger, one row per accepted record line: the input of every batch report."""
     return ledger_of(spark, tables_dir)
 
 
 def payment_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record lines that could not become ledger rows, with the first failed check."""
     return rejects_of(spark, tables_dir)
 
 
 def drop_repeated_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered line except copies of the header, wherever they appear."""
     return drop_headers(read_payment_lines(spark, tables_dir))
 
 
 def assign_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ordinal id of every record line, in file and line order."""
     return record_ids(read_payment_lines(spark, tables_dir)).select("file_name", "line_no", "txn_id")
 
 
 def decode_payment_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw text fields of every record line, split quote-aware, with the field count."""
     return decode_records(record_ids(read_payment_lines(spark, tables_dir)))
 
 
 def parse_payment_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct payment date text with its timestamp (NULL when not a valid date)."""
     return payment_date_texts(record_ids(read_payment_lines(spark, tables_dir)))
 
 
 def resent_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record texts delivered under several file lines (re-sent payments), with the first id."""
     return quality.resent_payment_lines(record_ids(read_payment_lines(spark, tables_dir)))
 
 
@@ -154,18 +164,22 @@ def resent_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows (one per payment) with a zero balance; also registered as view ``customers``."""
     return entities.register_views(ledger_of(spark, tables_dir))["customers"]
 
 
 def transaction_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction rows with leisure category and payment time; also view ``transactions``."""
     return entities.register_views(ledger_of(spark, tables_dir))["transactions"]
 
 
 def geolocation_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates and city of each payment, country unresolved; also view ``geolocations``."""
     return entities.register_views(ledger_of(spark, tables_dir))["geolocations"]
 
 
 def categorize_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct purchase description with its category ('Ocio' or 'N/A')."""
     return entities.categorize_descriptions(ledger_of(spark, tables_dir))
 
 
@@ -173,54 +187,67 @@ def categorize_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_payment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 1: payments per exact city."""
     return reports.city_payment_counts(ledger_of(spark, tables_dir))
 
 
 def city_payment_counts_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 1 with padded spellings of a city merged (spaces trimmed)."""
     return reports.city_payment_counts(ledger_of(spark, tables_dir), trim=True)
 
 
 def high_value_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 2: the customer of every payment above 5000."""
     return reports.high_value_customers(ledger_of(spark, tables_dir))
 
 
 def customer_city_payment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 3: payments per exact customer name and city."""
     return reports.customer_city_payment_counts(ledger_of(spark, tables_dir))
 
 
 def leisure_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 4: ids of Cinema, Restaurant and Sports payments."""
     return reports.leisure_payments(ledger_of(spark, tables_dir))
 
 
 def recent_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 5: payments after 20 January 2009 00:00."""
     return reports.recent_payments(ledger_of(spark, tables_dir))
 
 
 def customers_in_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows of the payments made in Amsterdam."""
     return reports.customers_in_city(ledger_of(spark, tables_dir))
 
 
 def card_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card company's 2% commission on all payments."""
     return reports.card_commissions(ledger_of(spark, tables_dir))
 
 
 def rank_cities_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities by payments, largest first, with their position."""
     return reports.rank_cities_by_count(ledger_of(spark, tables_dir))
 
 
 def ledger_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten ledger rows by id, for inspection."""
     return reports.preview(ledger_of(spark, tables_dir))
 
 
 def high_value_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments above 5000 with holder name and amount."""
     return reports.high_value_payments(ledger_of(spark, tables_dir))
 
 
 def renters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments described as leasing, with the holder name."""
     return reports.renters(ledger_of(spark, tables_dir))
 
 
 def batch_layer_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the whole batch layer into a fresh folder; rows written per report."""
     out_root = new_work_path(spark, "batch-layer")
     return run_batch_layer(spark, read_payment_lines(spark, tables_dir), out_root)
 
@@ -229,43 +256,53 @@ def batch_layer_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customers_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct accounts and payments per city."""
     return cust.customers_per_city(ledger_of(spark, tables_dir))
 
 
 def approx_customers_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct accounts per city (HyperLogLog++), for very large ledgers."""
     return cust.approx_customers_per_city(ledger_of(spark, tables_dir))
 
 
 def customer_recent_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's payments in the last ten days of January 2009: count, total, latest."""
     return cust.customer_recent_activity(ledger_of(spark, tables_dir))
 
 
 def leisure_spend_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's leisure payments: count and total."""
     return cust.leisure_spend_by_customer(ledger_of(spark, tables_dir))
 
 
 def renter_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with leasing payments and how many."""
     return cust.renter_customers(ledger_of(spark, tables_dir))
 
 
 def high_value_customer_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with payments above 5000: count and largest amount."""
     return cust.high_value_customer_accounts(ledger_of(spark, tables_dir))
 
 
 def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per account (latest name, city, card), upserted into a versioned table."""
     table = new_work_path(spark, "customer-dimension")
     return cust.upsert_customer_dimension(spark, cust.customer_dimension(ledger_of(spark, tables_dir)), table)
 
 
 def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities written in several ways (padding, case) with the payments under each spelling."""
     return quality.city_spelling_variants(ledger_of(spark, tables_dir))
 
 
 def reject_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines per reject reason and delivery day."""
     return quality.reject_reasons_by_day(rejects_of(spark, tables_dir))
 
 
 def late_reported_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: payments delivered and how many were paid on an earlier day."""
     return quality.late_reported_payments(sourced_ledger_of(spark, tables_dir))
 
 
@@ -283,6 +320,7 @@ def payment_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and amount per country resolved from the coordinates."""
     return geo.country_payment_totals(ledger_of(spark, tables_dir), read_country_shapes(spark, tables_dir))
 
 
@@ -290,50 +328,62 @@ def country_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_payment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The speed layer's ledger: decoded messages numbered per 5-second batch."""
     return stream_ledger_of(spark, tables_dir)
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that could not become stream ledger rows, with the reason."""
     return sdecode.stream_rejects(checked_messages_of(spark, tables_dir))
 
 
 def stream_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per 5-second batch of broker time."""
     return sdecode.batch_sizes(read_payment_messages(spark, tables_dir))
 
 
 def stream_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows of each micro-batch."""
     return smetrics.stream_customers(stream_ledger_of(spark, tables_dir))
 
 
 def stream_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction rows of each micro-batch with category and payment time."""
     return smetrics.stream_transactions(stream_ledger_of(spark, tables_dir))
 
 
 def stream_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 1 per micro-batch, ranked largest first."""
     return smetrics.stream_city_counts(stream_ledger_of(spark, tables_dir))
 
 
 def stream_high_value_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 2 per micro-batch: payments above 5000 with customer and amount."""
     return smetrics.stream_high_value_payments(stream_ledger_of(spark, tables_dir))
 
 
 def stream_customer_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 3 per micro-batch, ranked largest first."""
     return smetrics.stream_customer_city_counts(stream_ledger_of(spark, tables_dir))
 
 
 def stream_leisure_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 4 per micro-batch: ids of leisure payments."""
     return smetrics.stream_leisure_payments(stream_ledger_of(spark, tables_dir))
 
 
 def stream_recent_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 5 per micro-batch: payments after 20 January 2009."""
     return smetrics.stream_recent_payments(stream_ledger_of(spark, tables_dir))
 
 
 def stream_card_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each card company's 2% commission per micro-batch."""
     return smetrics.stream_card_commissions(stream_ledger_of(spark, tables_dir))
 
 
 def stream_renters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leasing payments per micro-batch with the holder name."""
     return smetrics.stream_renters(stream_ledger_of(spark, tables_dir))
 
 
@@ -355,18 +405,22 @@ def stream_running_commissions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_deduplicated_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ledger rows without producer re-sends (first copy of each value)."""
     return sstate.deduplicated_payments(checked_messages_of(spark, tables_dir))
 
 
 def stream_daily_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments per city and payment day; late arrivals count in their own day."""
     return sstate.daily_city_counts(stream_ledger_of(spark, tables_dir))
 
 
 def stream_late_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that reached the topic more than an hour after their payment time."""
     return sstate.late_payments(checked_messages_of(spark, tables_dir))
 
 
 def stream_watermarked_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly event-time payments per city, dropping records behind a one-hour watermark."""
     return sstate.watermarked_city_counts(checked_messages_of(spark, tables_dir))
 
 
@@ -380,6 +434,7 @@ def serving_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments per country in each micro-batch."""
     located = geo.resolve_countries(
         stream_ledger_of(spark, tables_dir).select("batch_start", "lat", "lon"),
         read_country_shapes(spark, tables_dir),
