@@ -61,3 +61,19 @@ def test_payment_row_windows_are_partitioned(spark):
         windows = [line for line in plan.toString().splitlines() if "Window [" in line and "dense_rank" in line]
         assert windows, name
         assert all("SinglePartition" not in line for line in windows), name
+
+
+GROUPING_JOBS = [
+    "city_payment_counts", "customer_city_payment_counts", "card_commissions", "customers_per_city",
+    "customer_recent_activity", "leisure_spend_by_customer", "renter_customers", "high_value_customer_accounts",
+    "resent_payment_lines", "stream_city_counts", "stream_card_commissions", "stream_daily_city_counts",
+    "stream_deduplicated_payments", "country_payment_totals", "reject_reasons_by_day", "late_reported_payments",
+]
+
+
+@pytest.mark.parametrize("name", GROUPING_JOBS)
+def test_aggregations_combine_map_side(spark, name):
+    """A hot key (one account making a third of all payments) is pre-aggregated
+    in every task before the shuffle, so no task receives its raw rows."""
+    plan = getattr(jobs, name)(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_" in plan, name
