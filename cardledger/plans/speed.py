@@ -19,7 +19,9 @@ folders of pending triggers, so the cost per trigger does not grow with the
 age of the stream.  Offsets live in the query checkpoint, so a
 restart resumes where the last committed trigger ended; a replayed trigger
 re-stages and re-emits the same windows into the same folders, which are
-overwritten, so no file output is repeated.  ``flush`` emits the windows still
+overwritten, so no file output is repeated.  Messages whose window was already
+emitted (a partition lagging by more than ``lateness_seconds``) are written to
+``late/`` instead of being dropped silently.  ``flush`` emits the windows still
 open when a bounded run ends.
 """
 
@@ -116,6 +118,15 @@ class SpeedLayer:
         )
 
         max_before, emitted_until, pending = self._progress_before(trigger)
+        if seen is not None and emitted_until is not None:
+            # Messages of windows that were already emitted (their partition
+            # lagged by more than ``lateness_seconds``) are kept aside, not lost.
+            (
+                self.spark.read.parquet(self._staged_path(trigger))
+                .filter(F.unix_micros("batch_start") < F.lit(emitted_until))
+                .write.mode("overwrite")
+                .parquet(f"{self.root}/late/trigger={trigger}")
+            )
         if seen is not None:
             pending = sorted(set(pending) | {trigger})
         candidates = [t for t in (max_before, seen) if t is not None]

@@ -76,3 +76,22 @@ def test_topic_messages_are_json_rows(spark, workdir):
     publisher.publish(counts, "task1", 7)
     publisher.publish(counts, "task1", 7)
     assert spark.read.text(publisher.path("task1", 7)).count() == counts.count()
+
+
+def test_speed_layer_keeps_messages_of_emitted_windows_aside(spark, workdir):
+    from cardledger.plans.speed import SpeedLayer
+
+    rows = [(k, v, "card-payments", p, o, ts, 0) for k, v, p, o, ts in MESSAGES]
+    first = spark.createDataFrame(rows[:6], MESSAGES_SCHEMA)
+    # A made-up straggler: partition 1 offset 9, stamped in the first window.
+    straggler = spark.createDataFrame(
+        [(None, RECORD_A, "card-payments", 1, 9, T0 + dt.timedelta(seconds=3), 0)], MESSAGES_SCHEMA
+    )
+    layer = SpeedLayer(spark, f"{workdir}/speed", lateness_seconds=0)
+    layer.handle(first, 0)
+    layer.handle(straggler, 1)
+    layer.flush()
+    late = spark.read.parquet(f"{workdir}/speed/late")
+    assert [(r.partition, r.offset) for r in late.collect()] == [(1, 9)]
+    totals = {r.output: r.rows for r in layer.output_rows().collect()}
+    assert totals["stream_leisure_payments"] == 2
