@@ -42,10 +42,14 @@ def shape_cells(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -
             "cell_lon",
             F.explode(F.sequence(_cell(F.col("_b.min_lon"), cell_degrees), _cell(F.col("_b.max_lon"), cell_degrees))),
         )
-        .select("cell_lat", "cell_lon", "shape_id", "country", "rings")
+        .select("cell_lat", "cell_lon", "shape_id", "country", "rings", "_b")
     )
 
 
+def _in_bounds(b: Column, x: Column, y: Column) -> Column:
+    return (x >= b["min_lon"]) & (x <= b["max_lon"]) & (y >= b["min_lat"]) & (y <= b["max_lat"])
+
+
 def _vertex_count(rings: Column) -> Column:
     return F.aggregate(rings, F.lit(0).cast("bigint"), lambda acc, r: acc + F.size(r))
 
@@ -68,10 +72,14 @@ def resolve_countries(
 
     if size <= broadcast_limit:
         per_cell = cells.groupBy("cell_lat", "cell_lon").agg(
-            F.collect_list(F.struct("country", "rings")).alias("_candidates")
+            F.collect_list(F.struct("country", "rings", "_b")).alias("_candidates")
         )
         joined = keyed.join(F.broadcast(per_cell), on=["cell_lat", "cell_lon"], how="left")
-        containing = F.filter(F.col("_candidates"), lambda c: in_shape(c["rings"], x, y))
+        # The bounding box is checked first; only points inside it walk the edges.
+        containing = F.filter(
+            F.col("_candidates"),
+            lambda c: F.when(_in_bounds(c["_b"], x, y), in_shape(c["rings"], x, y)).otherwise(F.lit(False)),
+        )
         country = F.array_min(F.transform(containing, lambda c: c["country"]))
         return joined.withColumn(country_col, F.coalesce(country, F.lit(DEFAULT_LABEL))).drop(
             "cell_lat", "cell_lon", "_candidates"
@@ -82,7 +90,7 @@ def resolve_countries(
     point_cols = points.columns
     with_id = keyed.withColumn("_point", F.monotonically_increasing_id())
     matched = with_id.join(cells, on=["cell_lat", "cell_lon"], how="left").withColumn(
-        "_hit", F.when(in_shape(F.col("rings"), x, y), F.col("country"))
+        "_hit", F.when(_in_bounds(F.col("_b"), x, y) & in_shape(F.col("rings"), x, y), F.col("country"))
     )
     return (
         matched.groupBy("_point")
