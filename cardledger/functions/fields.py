@@ -44,8 +44,3 @@ def unquote_field(field: Column) -> Column:
 def decoded_fields(line: Column) -> Column:
     """Fields of a record with quotes removed and empty fields as NULL."""
     return F.transform(split_fields(line), unquote_field)
-
-
-def field_at(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of a decoded field array, NULL when missing."""
-    return F.get(fields, index)

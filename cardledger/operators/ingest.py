@@ -48,7 +48,6 @@ from cardledger.schema import (
 )
 
 REJECT_COLUMNS = ("txn_id", "file_name", "line_no", "line", "reason")
-DECODED_COLUMNS = ("txn_id", "n_fields", *(f"f{i}" for i in range(FIELD_COUNT)))
 
 
 def drop_headers(lines: DataFrame, header: str = HEADER_TEXT) -> DataFrame:
@@ -178,8 +177,3 @@ def payment_date_texts(numbered: DataFrame) -> DataFrame:
         .distinct()
         .select("date_text", parse_payment_date(F.col("date_text")).alias("ts"))
     )
-
-
-def split_count(line: Column) -> Column:
-    """Number of fields of a record line (quote-aware)."""
-    return F.size(split_fields(line))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.operators.reports import city_payment_counts, commission
-from cardledger.schema import COMMISSION_RATE, LATE_LIMIT_SECONDS, MICRO_BATCH_SECONDS
+from cardledger.schema import COMMISSION_RATE, LATE_LIMIT_SECONDS
 from cardledger.streaming.decode import accepted_messages
 
 # ---------------------------------------------------------------- running totals
@@ -103,17 +103,18 @@ def late_payments(checked: DataFrame, limit_seconds: int = LATE_LIMIT_SECONDS) -
 def deduplicated_payments(checked: DataFrame) -> DataFrame:
     """Stream ledger rows whose value did not occur in an earlier message.
 
-    Earlier means smaller ``(timestamp, partition, offset)``.  The first
-    occurrence of each value is found by a partial aggregation (hot values
-    collapse map-side) and kept with a semi join.
+    Earlier means smaller ``(timestamp, partition, offset)``.  One aggregation
+    per value keeps the columns of its first copy (``min_by``); it combines
+    map-side, so a value repeated very often never gathers its rows in one
+    task, and the ledger is shuffled once.
     """
-    accepted = checked.filter(F.col("reason").isNull())
-    first = accepted.groupBy("value").agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
-    ).select(F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"))
-    return accepted.join(first, on=["partition", "offset"], how="left_semi").select(
-        "batch_start", "txn_id", "partition", "offset", "account", "amount"
+    kept = F.struct("batch_start", "txn_id", "partition", "offset", "account", "amount")
+    first = (
+        checked.filter(F.col("reason").isNull())
+        .groupBy("value")
+        .agg(F.min_by(kept, F.struct("timestamp", "partition", "offset")).alias("_first"))
     )
+    return first.select("_first.*")
 
 
 def deduplicated_messages_stream(messages: DataFrame, resend_window: str = "1 hour") -> DataFrame:
@@ -137,7 +138,6 @@ def watermarked_city_counts(
     *,
     window: str = "1 hour",
     delay_seconds: int = 3600,
-    batch_seconds: int = MICRO_BATCH_SECONDS,
 ) -> DataFrame:
     """Hourly event-time counts per city, dropping records that come too late.
 
