@@ -70,10 +70,21 @@ def record_ids(lines: DataFrame, header: str = HEADER_TEXT) -> DataFrame:
     return number_in_order(records, "file_name", "line_no", id_col="txn_id")
 
 
+def with_split(df: DataFrame, line: Column, name: str) -> DataFrame:
+    """``df`` plus the raw field array of ``line`` as column ``name``.
+
+    The split is produced by a generator (one row per one-element array), so a
+    later filter on anything derived from it stops above the generator:
+    pushing a filter through a projection copies the aliased expressions, and
+    the regular-expression split would otherwise run once per reference.
+    """
+    return df.select(*df.columns, F.explode(F.array(split_fields(line))).alias(name))
+
+
 def decode_records(numbered: DataFrame) -> DataFrame:
     """Raw text fields f0..f10 and the field count of every numbered line."""
     raw = F.col("_raw")
-    return numbered.withColumn("_raw", split_fields(F.col("line"))).select(
+    return with_split(numbered, F.col("line"), "_raw").select(
         "txn_id",
         F.size(raw).cast("int").alias("n_fields"),
         *(unquote_field(F.get(raw, i)).alias(f"f{i}") for i in range(FIELD_COUNT)),
@@ -94,12 +105,7 @@ def stage_records(df: DataFrame, line: Column, valid: Column | None = None) -> D
     Drop ``STAGING_COLUMNS`` after taking ``typed_columns``.
     """
     raw = F.col("_raw")
-    # The split is produced by a generator (one row per one-element array), so
-    # a later filter on ``reason`` stops above it: pushing a filter through a
-    # projection copies the aliased expressions, and the regular-expression
-    # split would otherwise be re-evaluated once per field it feeds.
-    split_once = df.select(*df.columns, F.explode(F.array(split_fields(line))).alias("_raw"))
-    staged = split_once.select(
+    staged = with_split(df, line, "_raw").select(
         *df.columns,
         F.size(raw).alias("_n"),
         *(unquote_field(F.get(raw, i)).alias(f"_f{i}") for i in USED_FIELDS),
@@ -170,10 +176,12 @@ def build_ledger(lines: DataFrame, header: str = HEADER_TEXT) -> tuple[DataFrame
 
 def payment_date_texts(numbered: DataFrame) -> DataFrame:
     """Distinct non-NULL date texts (field 0) with their parsed timestamp."""
-    date_text = unquote_field(F.get(split_fields(F.col("line")), F_DATE))
-    return (
-        numbered.select(date_text.alias("date_text"))
+    date_text = unquote_field(F.get(F.col("_raw"), F_DATE))
+    texts = (
+        with_split(numbered.select("line"), F.col("line"), "_raw")
+        .select(date_text.alias("date_text"))
         .filter(F.col("date_text").isNotNull())
         .distinct()
-        .select("date_text", parse_payment_date(F.col("date_text")).alias("ts"))
     )
+    parts = texts.select("date_text", date_parts(F.col("date_text")).alias("_parts"))
+    return parts.select("date_text", timestamp_from_parts(F.col("date_text"), F.col("_parts")).alias("ts"))
