@@ -12,6 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+def local_time(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal for a naive ``datetime``, free of time zones.
+
+    ``F.lit(datetime)`` would build a zoned timestamp from the Python process's
+    clock zone and a cast would then apply the session zone; going through the
+    ISO text keeps the wall-clock value exactly.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 DATE_PATTERN = r"^\[?([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
 
 

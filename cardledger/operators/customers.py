@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.categories import is_leisure, is_rental
+from cardledger.functions.dates import local_time
 from cardledger.schema import HIGH_VALUE_LIMIT, MONEY_SUM, RECENT_FROM, RECENT_UNTIL
 from cardledger.sinks.tables import VersionedTable, replace_rows
 
@@ -55,7 +56,7 @@ def customer_recent_activity(ledger: DataFrame, start: dt.datetime = RECENT_FROM
                              until: dt.datetime = RECENT_UNTIL) -> DataFrame:
     """``(account, payments, total_amount, last_ts)`` over ``[start, until)``."""
     ts = F.col("ts")
-    window = (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(until).cast("timestamp_ntz"))
+    window = (ts >= local_time(start)) & (ts < local_time(until))
     return (
         ledger.filter(F.col("account").isNotNull() & window)
         .groupBy("account")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.categories import is_leisure, is_rental
+from cardledger.functions.dates import local_time
 from cardledger.schema import (
     COMMISSION_RATE,
     HIGH_VALUE_LIMIT,
@@ -93,10 +94,10 @@ def recent_payments(
     Strictly later by default; ``inclusive=True`` also admits ``cutoff``
     itself.  ``until`` is an optional exclusive upper bound.
     """
-    start = F.lit(cutoff).cast("timestamp_ntz")
+    start = local_time(cutoff)
     cond = F.col("ts") >= start if inclusive else F.col("ts") > start
     if until is not None:
-        cond = cond & (F.col("ts") < F.lit(until).cast("timestamp_ntz"))
+        cond = cond & (F.col("ts") < local_time(until))
     return ledger.filter(cond).select("txn_id", "name", "ts")
 
 

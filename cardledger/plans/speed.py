@@ -27,7 +27,7 @@ open when a bounded run ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.schema import MESSAGES_SCHEMA, MICRO_BATCH_SECONDS
@@ -188,7 +188,7 @@ class SpeedLayer:
                 out.observe(observed, F.count(F.lit(1)).alias("rows"))
                 .select(
                     value.alias("value"),
-                    F.date_format("batch_start", "yyyyMMddHHmmss").alias("batch"),
+                    _utc_label(F.col("batch_start")).alias("batch"),
                 )
                 # One folder per batch: spread the batches over all cores so a
                 # catch-up emission of many windows writes them in parallel.
@@ -223,6 +223,12 @@ class SpeedLayer:
         return every.groupBy("output").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
+def _utc_label(ts: Column) -> Column:
+    """``yyyyMMddHHmmss`` of a timestamp in UTC, whatever the session zone."""
+    utc_wall_clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(utc_wall_clock, "yyyyMMddHHmmss")
+
+
 def _observed_rows(observed: Observation, df: DataFrame) -> int:
     """Rows seen while writing ``df``; a write with no tasks reports no
     metrics, and then the (small, derived) frame is counted instead."""

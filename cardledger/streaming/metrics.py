@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.categories import categorize, is_leisure, is_rental
+from cardledger.functions.dates import local_time
 from cardledger.operators.reports import commission, rank_by_count
 from cardledger.schema import COMMISSION_RATE, HIGH_VALUE_LIMIT, MONEY, RECENT_CUTOFF
 
@@ -55,7 +56,7 @@ def stream_leisure_payments(ledger: DataFrame) -> DataFrame:
 
 
 def stream_recent_payments(ledger: DataFrame, cutoff: dt.datetime = RECENT_CUTOFF) -> DataFrame:
-    return ledger.filter(F.col("ts") > F.lit(cutoff).cast("timestamp_ntz")).select(B, "txn_id", "name", "ts")
+    return ledger.filter(F.col("ts") > local_time(cutoff)).select(B, "txn_id", "name", "ts")
 
 
 def stream_card_commissions(ledger: DataFrame, rate: Decimal = COMMISSION_RATE) -> DataFrame:

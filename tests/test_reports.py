@@ -128,3 +128,25 @@ def test_entity_views_are_registered(spark, ledger):
     leisure = spark.sql("SELECT count(*) AS n FROM transactions WHERE category = 'Ocio'").first().n
     assert leisure == reports.leisure_payments(ledger).count()
     assert spark.table("customers").filter(F.col("balance") != 0).count() == 0
+
+
+def test_cutoffs_do_not_depend_on_the_session_time_zone(spark):
+    folder = tables("sf0.01")
+    ledger = jobs.ledger_of(spark, folder)
+    stream = jobs.stream_ledger_of(spark, folder)
+    from cardledger.streaming.metrics import stream_recent_payments
+
+    def counts():
+        return (
+            reports.recent_payments(ledger).count(),
+            cust.customer_recent_activity(ledger).count(),
+            stream_recent_payments(stream).count(),
+        )
+
+    in_utc = counts()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert counts() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert in_utc[2] > 0
