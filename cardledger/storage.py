@@ -2,12 +2,15 @@
 
 Everything is written under the cluster's checkpoint folder
 (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), which is a
-shared file system visible to every executor.  Jobs never fall back to a
-machine-local temporary folder: when no checkpoint folder is set they fail.
+shared file system visible to every executor.  On a cluster, jobs never fall
+back to a machine-local temporary folder: when no checkpoint folder is set
+they fail.  Only a ``local[...]`` session, where driver and executors share one
+machine, gets a fresh local folder when none is configured.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardledger-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
