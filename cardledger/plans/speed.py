@@ -27,6 +27,8 @@ open when a bounded run ends.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,9 @@ from cardledger.sinks.topics import FolderPublisher
 from cardledger.sources.tables import stream_payment_messages
 from cardledger.storage import new_work_path
 from cardledger.streaming.decode import check_messages, stream_ledger, stream_rejects, with_batches
-from cardledger.streaming.metrics import TEXT_OUTPUTS, TOPIC_OUTPUTS
+from cardledger.streaming.metrics import TEXT_OUTPUTS, TOPIC_OUTPUTS, stream_customers
+
+_LOG = logging.getLogger(__name__)
 
 # Window bounds and watermarks are kept as epoch microseconds (UTC), so no
 # Python-side time zone is involved.
@@ -50,13 +54,16 @@ class SpeedLayer:
     """State and outputs of one speed-layer deployment rooted at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, *, publisher=None,
-                 lateness_seconds: int = 10, batch_seconds: int = MICRO_BATCH_SECONDS):
+                 lateness_seconds: int = 10, batch_seconds: int = MICRO_BATCH_SECONDS,
+                 preview_rows: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
         self.publisher = publisher or FolderPublisher(f"{self.root}/topics")
         self.lateness = lateness_seconds * _MICROS
         self.batch_seconds = batch_seconds
         self._progress = VersionedTable(spark, f"{self.root}/state/progress")
+        # Number of customer rows of each emission to log for inspection (0: none).
+        self.preview_rows = preview_rows
 
     # ------------------------------------------------------------ paths
     @property
@@ -174,6 +181,11 @@ class SpeedLayer:
         ledger = stream_ledger(checked)
         stream_rejects(checked).write.mode("overwrite").parquet(f"{self.root}/rejects/{tag}")
 
+        if self.preview_rows:
+            first = stream_customers(ledger).orderBy("batch_start", "txn_id").limit(self.preview_rows)
+            for row in first.collect():
+                _LOG.info("%s customer %s", tag, row.asDict())
+
         counts = []
         for name, metric in TOPIC_OUTPUTS.items():
             observed = Observation(name)

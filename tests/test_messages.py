@@ -95,3 +95,18 @@ def test_speed_layer_keeps_messages_of_emitted_windows_aside(spark, workdir):
     assert [(r.partition, r.offset) for r in late.collect()] == [(1, 9)]
     totals = {r.output: r.rows for r in layer.output_rows().collect()}
     assert totals["stream_leisure_payments"] == 2
+
+
+def test_speed_layer_logs_a_customer_preview(spark, workdir, caplog):
+    import logging
+
+    from cardledger.plans.speed import SpeedLayer
+
+    rows = [(k, v, "card-payments", p, o, ts, 0) for k, v, p, o, ts in MESSAGES]
+    layer = SpeedLayer(spark, f"{workdir}/speed", lateness_seconds=0, preview_rows=2)
+    with caplog.at_level(logging.INFO, logger="cardledger.plans.speed"):
+        layer.handle(spark.createDataFrame(rows, MESSAGES_SCHEMA), 0)
+        layer.flush()
+    previews = [r for r in caplog.records if "customer" in r.getMessage()]
+    assert 1 <= len(previews) <= 4
+    assert "balance" in previews[0].getMessage()
