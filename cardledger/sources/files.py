@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_delivered_files(spark: SparkSession, path: str, *, relative_to: str | None = None) -> DataFrame:
+def read_delivered_files(spark: SparkSession, path: str, *, relative_to: str | None = None,
+                         broadcast_splits: int = 2_000_000) -> DataFrame:
     """``(file_name, line_no, line)`` for every line of the text files at ``path``.
 
     ``line_no`` counts from 1 in each file.  With ``relative_to`` the file
     name is given relative to that folder, as landed tables record it.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    scan = spark.read.option("lineSep", "\n").text(path)
+    raw = scan.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
@@ -35,6 +37,13 @@ def read_delivered_files(spark: SparkSession, path: str, *, relative_to: str | N
     earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_first_line", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1).drop("_n")
 
+    # One row per input split.  Its size is bounded from the file listing alone
+    # (no data read): every split lies in one file and one input partition, so
+    # there are at most files + partitions of them.  Within the limit the table
+    # is broadcast and the lines are never shuffled; beyond it the join
+    # shuffles both sides.
+    if len(scan.inputFiles()) + scan.rdd.getNumPartitions() <= broadcast_splits:
+        splits = F.broadcast(splits)
     numbered = raw.join(splits, on=["_file", "_split"], how="inner").withColumn(
         "line_no", (F.col("_first_line") + F.col("_row") - F.col("_first_row")).cast("bigint")
     )

@@ -128,8 +128,10 @@ def test_delivered_files_number_lines_across_splits(spark, workdir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
         lines = read_delivered_files(spark, folder, relative_to=workdir).collect()
+        shuffled = read_delivered_files(spark, folder, relative_to=workdir, broadcast_splits=0).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(shuffled) == sorted(lines)
     assert len(lines) == 15000
     for r in lines:
         k, i = r.line.split(" ")[1:3]
