@@ -8,9 +8,9 @@ Reports then read the written ledger (column pruning and filter pushdown
 apply), so the files are decoded once for all reports and a lost executor
 never forces a re-decode of the input.
 
-Loading is idempotent per file: files whose name is already in the intake
-table are skipped, and new files continue the id sequence after the current
-largest id.
+Loading is idempotent per file: files listed in the intake's manifest of
+loaded files are skipped, and new files continue the id sequence after the
+current largest id.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from cardledger.operators import reports
 from cardledger.operators.ingest import REJECT_COLUMNS, check_records, record_ids
 from cardledger.schema import HEADER_TEXT, LEDGER_COLUMNS
 from cardledger.sinks.files import write_csv, write_json, write_parquet
+from cardledger.sinks.tables import VersionedTable
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -35,17 +36,50 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _manifest(spark: SparkSession, intake_path: str) -> VersionedTable:
+    # Spark ignores folders starting with "_" when reading the intake itself.
+    return VersionedTable(spark, f"{intake_path}/_loads")
+
+
+def _record_loaded_files(spark: SparkSession, intake_path: str) -> int:
+    """Bring the manifest of loaded files up to date; returns the largest id.
+
+    Rows with ids above the manifest's largest id belong to a load whose
+    manifest entry is missing (written rows, then a failure); they are added.
+    Only those rows are read, and the filter on ``txn_id`` skips older row
+    groups by their statistics.
+    """
+    manifest = _manifest(spark, intake_path)
+    versions = manifest.versions()
+    last = 0
+    if versions:
+        last = spark.read.parquet(f"{intake_path}/_loads").agg(F.max("last_txn_id")).first()[0] or 0
+    if not _path_exists(spark, intake_path):
+        return last
+    newer = (
+        spark.read.parquet(intake_path)
+        .filter(F.col("txn_id") > F.lit(last))
+        .groupBy("file_name")
+        .agg(F.max("txn_id").alias("last_txn_id"))
+    )
+    rows = newer.count()
+    if rows:
+        manifest.write(newer, (versions[-1] + 1) if versions else 0)
+        last = spark.read.parquet(f"{intake_path}/_loads").agg(F.max("last_txn_id")).first()[0] or last
+    return last
+
+
 def load_intake(spark: SparkSession, lines: DataFrame, intake_path: str, header: str = HEADER_TEXT) -> int:
     """Append the not yet loaded files of ``lines`` to the intake table.
 
     Returns the number of numbered lines added (0 when every file was loaded).
+    Loaded files are listed in a small manifest (one row per file, under
+    ``_loads``), so a new load never scans the intake to find them.
     """
-    offset = 0
-    if _path_exists(spark, intake_path):
-        current = spark.read.parquet(intake_path)
-        loaded = current.select("file_name").distinct()
+    offset = _record_loaded_files(spark, intake_path)
+    if offset:
+        loaded = spark.read.parquet(f"{intake_path}/_loads").select("file_name")
         lines = lines.join(loaded, on="file_name", how="left_anti")
-        offset = current.agg(F.max("txn_id")).first()[0] or 0
 
     numbered = record_ids(lines, header)
     if offset:
@@ -58,7 +92,10 @@ def load_intake(spark: SparkSession, lines: DataFrame, intake_path: str, header:
     added = Observation("intake")
     staged = staged.observe(added, F.count(F.lit(1)).alias("rows"))
     staged.write.mode("append").partitionBy("outcome").parquet(intake_path)
-    return int(added.get.get("rows", 0))
+    rows = int(added.get.get("rows", 0))
+    if rows:
+        _record_loaded_files(spark, intake_path)
+    return rows
 
 
 def read_ledger(spark: SparkSession, intake_path: str) -> DataFrame:
