@@ -245,3 +245,32 @@ def test_raw_csv_scan_keeps_text(spark, workdir):
     assert padded.city == "Lima  "
     assert [r for r in rows if r.city == "Paris, TX"]
     assert [r for r in rows if r.date == "1/5/09 1:00"][0]._corrupt_record == "1/5/09 1:00,x,10,Visa"
+
+
+def test_load_interrupted_before_its_manifest_is_not_loaded_twice(spark, workdir, monkeypatch):
+    import cardledger.plans.batch as batch
+
+    lines = spark.read.parquet(f"{tables('sf0.001')}/payment_lines.parquet")
+    files = sorted({r.file_name for r in lines.select("file_name").distinct().collect()})
+    intake = f"{workdir}/intake"
+    load_intake(spark, lines.filter(F.col("file_name") == files[0]), intake)
+
+    real = batch._record_loaded_files
+    calls = []
+
+    def fail_after_write(spark_, path):
+        calls.append(path)
+        if len(calls) == 2:
+            return 0  # the run stops after writing rows, before the manifest
+        return real(spark_, path)
+
+    monkeypatch.setattr(batch, "_record_loaded_files", fail_after_write)
+    load_intake(spark, lines.filter(F.col("file_name") == files[1]), intake)
+    monkeypatch.setattr(batch, "_record_loaded_files", real)
+
+    assert load_intake(spark, lines.filter(F.col("file_name").isin(files[:2])), intake) == 0
+    load_intake(spark, lines, intake)
+    ids = [r.txn_id for r in spark.read.parquet(intake).select("txn_id").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+    full, full_rejects = build_ledger(lines)
+    assert len(ids) == full.count() + full_rejects.count()
