@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.dates import date_parts, parse_payment_date, timestamp_from_parts
+from cardledger.functions.dates import date_parts, timestamp_from_parts
 from cardledger.functions.fields import split_fields, unquote_field
 from cardledger.functions.values import (
     amount_is_invalid,
