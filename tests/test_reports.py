@@ -150,3 +150,17 @@ def test_cutoffs_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert in_utc[2] > 0
+
+
+def test_rank_by_count_matches_a_plain_sort(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up city counts with many ties (most groups share a few counts) and a NULL city.
+    rows = [(f"c{i:04d}", rng.choice([1, 1, 1, 2, 2, 3, 7, 50])) for i in range(2000)] + [(None, 2)]
+    counts = spark.createDataFrame(rows, "city string, txn_count bigint")
+    got = {r.city: r.position for r in reports.rank_by_count(counts, ["city"]).collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0] is not None, r[0] or ""))
+    assert got == {city: i + 1 for i, (city, _) in enumerate(ordered)}
+    per_batch = reports.rank_by_count(counts.withColumn("b", F.lit(1)), ["city"], within=["b"]).collect()
+    assert {r.city: r.position for r in per_batch} == got
