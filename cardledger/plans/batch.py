@@ -50,10 +50,10 @@ def _record_loaded_files(spark: SparkSession, intake_path: str) -> int:
     groups by their statistics.
     """
     manifest = _manifest(spark, intake_path)
-    versions = manifest.versions()
+    latest = manifest.latest_version()
     last = 0
-    if versions:
-        last = spark.read.parquet(f"{intake_path}/_loads").agg(F.max("last_txn_id")).first()[0] or 0
+    if latest is not None:
+        last = manifest.read_all().agg(F.max("last_txn_id")).first()[0] or 0
     if not _path_exists(spark, intake_path):
         return last
     newer = (
@@ -64,8 +64,8 @@ def _record_loaded_files(spark: SparkSession, intake_path: str) -> int:
     )
     rows = newer.count()
     if rows:
-        manifest.write(newer, (versions[-1] + 1) if versions else 0)
-        last = spark.read.parquet(f"{intake_path}/_loads").agg(F.max("last_txn_id")).first()[0] or last
+        manifest.write(newer, 0 if latest is None else latest + 1)
+        last = manifest.read_all().agg(F.max("last_txn_id")).first()[0] or last
     return last
 
 
@@ -78,7 +78,7 @@ def load_intake(spark: SparkSession, lines: DataFrame, intake_path: str, header:
     """
     offset = _record_loaded_files(spark, intake_path)
     if offset:
-        loaded = spark.read.parquet(f"{intake_path}/_loads").select("file_name")
+        loaded = _manifest(spark, intake_path).read_all().select("file_name")
         lines = lines.join(loaded, on="file_name", how="left_anti")
 
     numbered = record_ids(lines, header)

@@ -1,8 +1,8 @@
 """Versioned tables: keyed upserts that are exactly-once under replays.
 
-A table is a folder of complete versions, ``<path>/version=<n>``; a version is
-valid once its ``_SUCCESS`` marker exists, and readers take the highest valid
-one.  A writer derives version ``n`` from the latest version *below* ``n`` and
+A table is a folder of complete versions (``<path>/bucket=<b>/version=<n>``);
+a version is valid once its ``_SUCCESS`` marker exists, and readers take the
+highest valid one.  A writer derives version ``n`` from the latest version *below* ``n`` and
 overwrites version ``n`` itself, so re-running step ``n`` (a replayed
 micro-batch, a retried job) produces the same table instead of applying the
 change twice.  Keys compare NULL-safely, so a NULL city is one key.
@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 
 
 class VersionedTable:
+    """Versions live in ``<path>/bucket=<n // 10000>/version=<n>``.
+
+    Grouping versions into buckets keeps every lookup to listing the bucket
+    names and one bucket, however many versions a long-running stream writes.
+    """
+
+    BUCKET = 10_000
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -27,29 +35,54 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/bucket={version // self.BUCKET}/version={version}"
+
+    @staticmethod
+    def _numbered(fs, folder, prefix: str) -> list[int]:
+        if not fs.exists(folder):
+            return []
+        return sorted(
+            int(st.getPath().getName()[len(prefix):])
+            for st in fs.listStatus(folder)
+            if st.getPath().getName().startswith(prefix)
+        )
+
+    def _complete(self, jvm, fs, version: int) -> bool:
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.version_path(version), "_SUCCESS"))
+
     def versions(self) -> list[int]:
+        """Every complete version (lists every bucket: for inspection)."""
         jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return []
         found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        for bucket in self._numbered(fs, root, "bucket="):
+            folder = jvm.org.apache.hadoop.fs.Path(root, f"bucket={bucket}")
+            found += [v for v in self._numbered(fs, folder, "version=") if self._complete(jvm, fs, v)]
+        return found
 
     def latest_version(self, below: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if below is None or v < below]
-        return candidates[-1] if candidates else None
+        jvm, root, fs = self._fs()
+        for bucket in reversed(self._numbered(fs, root, "bucket=")):
+            if below is not None and bucket * self.BUCKET >= below:
+                continue
+            folder = jvm.org.apache.hadoop.fs.Path(root, f"bucket={bucket}")
+            for v in reversed(self._numbered(fs, folder, "version=")):
+                if (below is None or v < below) and self._complete(jvm, fs, v):
+                    return v
+        return None
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest_version() if version is None else version
         if version is None:
             raise FileNotFoundError(self.path)
-        return self.spark.read.parquet(f"{self.path}/version={version}")
+        return self.spark.read.parquet(self.version_path(version))
+
+    def read_all(self) -> DataFrame:
+        """Rows of every version together (for append-style tables)."""
+        return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/bucket=*/version=*")
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        df.write.mode("overwrite").parquet(self.version_path(version))
         return self.read(version)
 
     def update(self, version: int, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
