@@ -41,7 +41,7 @@ def _manifest(spark: SparkSession, intake_path: str) -> VersionedTable:
     return VersionedTable(spark, f"{intake_path}/_loads")
 
 
-def _record_loaded_files(spark: SparkSession, intake_path: str) -> int:
+def _record_loaded_files(spark: SparkSession, intake_path: str, *, just_loaded: bool = False) -> int:
     """Bring the manifest of loaded files up to date; returns the largest id.
 
     Rows with ids above the manifest's largest id belong to a load whose
@@ -62,9 +62,15 @@ def _record_loaded_files(spark: SparkSession, intake_path: str) -> int:
         .groupBy("file_name")
         .agg(F.max("txn_id").alias("last_txn_id"))
     )
-    rows = newer.count()
-    if rows:
-        manifest.write(newer, 0 if latest is None else latest + 1)
+    version = 0 if latest is None else latest + 1
+    if just_loaded:
+        # Rows were just appended, so there are new files: write them and take
+        # the new largest id from the same pass.
+        top = Observation("manifest")
+        manifest.write(newer.observe(top, F.max("last_txn_id").alias("top")), version)
+        return int(top.get.get("top") or last)
+    if newer.count():
+        manifest.write(newer, version)
         last = manifest.read_all().agg(F.max("last_txn_id")).first()[0] or last
     return last
 
@@ -94,7 +100,7 @@ def load_intake(spark: SparkSession, lines: DataFrame, intake_path: str, header:
     staged.write.mode("append").partitionBy("outcome").parquet(intake_path)
     rows = int(added.get.get("rows", 0))
     if rows:
-        _record_loaded_files(spark, intake_path)
+        _record_loaded_files(spark, intake_path, just_loaded=True)
     return rows
 
 

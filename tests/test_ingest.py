@@ -258,11 +258,11 @@ def test_load_interrupted_before_its_manifest_is_not_loaded_twice(spark, workdir
     real = batch._record_loaded_files
     calls = []
 
-    def fail_after_write(spark_, path):
+    def fail_after_write(spark_, path, **kwargs):
         calls.append(path)
         if len(calls) == 2:
             return 0  # the run stops after writing rows, before the manifest
-        return real(spark_, path)
+        return real(spark_, path, **kwargs)
 
     monkeypatch.setattr(batch, "_record_loaded_files", fail_after_write)
     load_intake(spark, lines.filter(F.col("file_name") == files[1]), intake)
