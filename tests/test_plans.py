@@ -77,3 +77,10 @@ def test_aggregations_combine_map_side(spark, name):
     in every task before the shuffle, so no task receives its raw rows."""
     plan = getattr(jobs, name)(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "partial_" in plan, name
+
+
+def test_reports_read_only_the_ledger_partition(spark):
+    text = plan_text(jobs.city_payment_counts(spark, tables("sf0.001")))
+    scans = [line for line in text.splitlines() if "PartitionFilters" in line]
+    assert scans and all("outcome" in line and "accepted" in line for line in scans)
+    assert all("line:" not in line for line in text.splitlines() if "ReadSchema" in line)
