@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardledger.llm import license_scan, packing, personal_data
+from cardledger.llm import license_scan, packing, personal_data, quality
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +23,24 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def in_fold(parts: int, part: int) -> Column:
+    """Whether a document belongs to one of ``parts`` folds, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.FactorisationMachine:
+    """Learns the quality labels from two of three folds."""
+    return quality.train(documents, labels.where(~in_fold(3, 1)).selectExpr("doc_id", "quality as label"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of each document, and whether its label was held out from the model."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(documents, quality_model(documents, table(spark, tables_dir, "labels")))
+    score = F.col("quality_score")
+    return scored.select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
 def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return license_scan.license_summary(license_scan.scan_licenses(table(spark, tables_dir, "documents")))

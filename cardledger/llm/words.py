@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; bounds the memory of the arrays built on them.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _BYTES = np.arange(256)
 #: Everything except white space: ``[^\x20\x09-\x0D]``.
