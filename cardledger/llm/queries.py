@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import license_scan, packing, personal_data, quality
+from cardledger.llm import language_model, license_scan, packing, personal_data, quality
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,6 +41,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document by models of six of seven folds."""
+    documents = table(spark, tables_dir, "documents")
+    scored = language_model.score_texts(documents, ~in_fold(7, 2))
+    return scored.select("doc_id", in_fold(7, 2).alias("held_out"), *scored.columns[1:])
+
+
 def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return license_scan.license_summary(license_scan.scan_licenses(table(spark, tables_dir, "documents")))
