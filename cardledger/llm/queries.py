@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import language_model, license_scan, packing, personal_data, quality
+from cardledger.llm import language_model, license_scan, packing, personal_data, quality, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,6 +48,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(7, 2).alias("held_out"), *scored.columns[1:])
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint and the smallest id of its group of near copies."""
+    found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return license_scan.license_summary(license_scan.scan_licenses(table(spark, tables_dir, "documents")))
