@@ -85,8 +85,40 @@ def manhattan(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
-def cell_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Links between fingerprints of equal key; keys are sorted.  What they connect is complete."""
+class Grid:
+    """Cells in which fingerprints at most ``max_bits`` apart meet."""
+
+    def __init__(self, max_bits: int):
+        if not 0 <= max_bits < BLOCKS:
+            raise ValueError(f"max_bits must be from 0 to {BLOCKS - 1}")
+        width = 64 // BLOCKS
+        chosen = list(combinations(range(BLOCKS), BLOCKS - max_bits))
+        self.masks = np.array([sum(((1 << width) - 1) << (width * i) for i in blocks) for blocks in chosen], np.uint64)
+        #: By which blocks are equal: the first choice of blocks within them.
+        self.first = np.array([next((n for n, blocks in enumerate(chosen) if all(equal >> i & 1 for i in blocks)), 0) for equal in range(1 << BLOCKS)])
+
+    def keys(self, counts: np.ndarray, choice: int | np.ndarray) -> np.ndarray:
+        """The cell of segment counts for a choice of blocks."""
+        return mix((counts & self.masks[choice]) ^ mix(np.atleast_1d(np.asarray(choice, np.uint64) + np.uint64(1))))
+
+    def first_meeting(self, a: np.ndarray, b: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Whether linked fingerprints meet in cell ``key`` for the first of the choices in which they meet.
+
+        A link left out elsewhere is not lost: its first cell connects the two, by
+        links of its own or by such that earlier choices report in turn.
+        """
+        a, b = segment_counts(a), segment_counts(b)
+        equal = np.packbits((a ^ b).view(np.uint8).reshape(-1, BLOCKS) == 0, axis=1, bitorder="little")[:, 0]
+        return self.keys(a, self.first[equal]) == key
+
+
+def cell_links(keys: np.ndarray, prints: np.ndarray, max_bits: int, grid: Grid) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Links between fingerprints of equal key; keys are sorted.  With those of all cells they connect all groups."""
+
+    def report(a: np.ndarray, b: np.ndarray, key: np.ndarray) -> None:
+        new = grid.first_meeting(a, b, key)
+        out.append((a[new], b[new]))
+
     bounds = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
     sizes = np.diff(bounds)
     counts, out = segment_counts(prints), []
@@ -95,7 +127,7 @@ def cell_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tupl
         a = np.flatnonzero((keys[step:] == keys[:-step]) & small[step:])
         a = a[manhattan(counts[a], counts[a + step]) <= max_bits]
         a = a[np.bitwise_count(prints[a] ^ prints[a + step]) <= max_bits]
-        out.append((prints[a], prints[a + step]))
+        report(prints[a], prints[a + step], keys[a])
     for at in np.flatnonzero(sizes > SMALL_CELL):
         rest = np.unique(prints[bounds[at] : bounds[at + 1]])
         reached: list[np.uint64] = []
@@ -105,7 +137,7 @@ def cell_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tupl
             center = reached.pop()
             near = np.bitwise_count(rest ^ center) <= max_bits
             if near.any():
-                out.append((np.full(int(near.sum()), center), rest[near]))
+                report(np.full(int(near.sum()), center), rest[near], keys[bounds[at]])
                 reached += list(rest[near])
                 rest = rest[~near]
     return out
@@ -113,18 +145,14 @@ def cell_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tupl
 
 def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at most ``max_bits`` apart."""
-    if not 0 <= max_bits < BLOCKS:
-        raise ValueError(f"max_bits must be from 0 to {BLOCKS - 1}")
-    block = (1 << (64 // BLOCKS)) - 1
-    masks = [sum(block << (64 // BLOCKS * i) for i in chosen) for chosen in combinations(range(BLOCKS), BLOCKS - max_bits)]
+    grid = Grid(max_bits)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column(0).to_numpy().view(np.uint64)
             counts = segment_counts(own)
-            for number, mask in enumerate(masks, 1):
-                keys = mix((counts & np.uint64(mask)) ^ mix(np.array([number], np.uint64)))
-                yield pa.record_batch([pa.array(keys.view(np.int64)), batch.column(0)], names=["cell", "fingerprint"])
+            for choice in range(len(grid.masks)):
+                yield pa.record_batch([pa.array(grid.keys(counts, choice).view(np.int64)), batch.column(0)], names=["cell", "fingerprint"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -135,7 +163,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
             keys, own = (group.column(i).to_numpy() for i in (0, 1))
             done = len(keys) if last else int(np.searchsorted(keys, keys[-1]))  # the last cell may go on
             waiting = group.slice(done).to_batches()
-            links = [(a, b) for a, b in cell_links(keys[:done], own[:done].view(np.uint64), max_bits) if len(a)] if done else []
+            links = [(a, b) for a, b in cell_links(keys[:done], own[:done].view(np.uint64), max_bits, grid) if len(a)] if done else []
             pairs = np.unique(np.concatenate([np.column_stack(x) for x in links]), axis=0) if links else np.zeros((0, 2), np.uint64)
             return pa.record_batch([pa.array(np.ascontiguousarray(pairs[:, i]).view(np.int64)) for i in (0, 1)], names=["a", "b"])
 
