@@ -32,7 +32,7 @@ from cardledger.storage import new_work_path
 
 CONTEXT = 4
 #: Most (context, byte) pairs in the trie, by count; rarer ones fall back to shorter contexts.
-TRIE_PAIRS = 1 << 20
+TRIE_PAIRS = 300_000
 #: Most frequent words sent to every task; all others are joined.
 COMMON_WORDS = 200_000
 #: Contexts whose probabilities are worked out together.
@@ -137,7 +137,8 @@ def byte_model(keys: np.ndarray, counts: np.ndarray) -> ByteModel:
             escape = np.where(left > 0, kinds / np.maximum(total + kinds, 1), 0) + (total == 0)
             level[a : a + len(part)] = (1 - escape) * n / np.maximum(total, 1) + escape * shorter / np.where(left > 0, left, 1)
         levels.append(level)
-    return ByteModel(lookup, first, classes, np.log10(np.concatenate(levels[1:])))
+    table = np.concatenate(levels[1:])
+    return ByteModel(lookup, first, classes, np.log10(table, out=table))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
