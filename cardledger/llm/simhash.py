@@ -163,7 +163,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
             keys, own = (group.column(i).to_numpy() for i in (0, 1))
             done = len(keys) if last else int(np.searchsorted(keys, keys[-1]))  # the last cell may go on
             waiting = group.slice(done).to_batches()
-            links = [(a, b) for a, b in cell_links(keys[:done], own[:done].view(np.uint64), max_bits, grid) if len(a)] if done else []
+            links = [(a, b) for a, b in cell_links(keys[:done].view(np.uint64), own[:done].view(np.uint64), max_bits, grid) if len(a)] if done else []
             pairs = np.unique(np.concatenate([np.column_stack(x) for x in links]), axis=0) if links else np.zeros((0, 2), np.uint64)
             return pa.record_batch([pa.array(np.ascontiguousarray(pairs[:, i]).view(np.int64)) for i in (0, 1)], names=["a", "b"])
 
