@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import language_model, license_scan, packing, personal_data, quality, simhash
+from cardledger.llm import decontamination, language_model, license_scan, packing, personal_data, quality, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,6 +54,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which items."""
+    found = decontamination.find_windows(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    items = F.sha2(F.array_join("item_ids", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return license_scan.license_summary(license_scan.scan_licenses(table(spark, tables_dir, "documents")))
