@@ -135,15 +135,17 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fact
     return fit(x[order], found.column("label").to_numpy().astype(np.float32)[order])
 
 
-def score_quality(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """The documents with a column ``quality_score`` from 0 (poor) to 1 (good)."""
+def score_quality(documents: DataFrame, model: FactorisationMachine, column: str = "quality_score") -> DataFrame:
+    """The documents with one more column, from 0 (poor) to 1 (good); its name must be new."""
+    if column in documents.columns:
+        raise ValueError(f"the documents already have a column {column}")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"), NOT_SPACE)
             hashes = words.hashes()
             parts = [model.scores(features(words, hashes, a, min(a + ROWS, batch.num_rows))) for a in range(0, batch.num_rows, ROWS)]
-            yield pa.record_batch([*batch.columns, pa.array(np.concatenate(parts), pa.float64())], names=[*batch.schema.names, "quality_score"])
+            yield pa.record_batch([*batch.columns, pa.array(np.concatenate(parts), pa.float64())], names=[*batch.schema.names, column])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "quality_score"]
-    return documents.drop("quality_score").mapInArrow(score, ", ".join([*fields, "quality_score double"]))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
+    return documents.mapInArrow(score, ", ".join([*fields, f"`{column}` double"]))

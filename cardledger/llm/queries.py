@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, language_model, license_scan, packing, personal_data, quality, simhash
+from cardledger.llm import decontamination, language_model, license_scan, packing, passages, personal_data, quality, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,6 +61,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the passages of 35 words or more that occur elsewhere too."""
+    kept = passages.remove_repeats(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return license_scan.license_summary(license_scan.scan_licenses(table(spark, tables_dir, "documents")))
