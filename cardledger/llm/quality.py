@@ -25,7 +25,7 @@ from cardledger.llm.words import NOT_SPACE, Words, slices, split_words
 #: Buckets of hashed words, and length of a feature's vector.
 BUCKETS, RANK = 4096, 4
 #: Labelled texts the model is fitted on at most, taken in order of a hash of their ids.
-SAMPLE = 12_000
+SAMPLE = 8_000
 #: Texts turned into features at once.
 ROWS = 512
 
@@ -115,7 +115,7 @@ def fit(x: np.ndarray, y: np.ndarray, epochs: int = 12, rate: float = 0.05, pena
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
     """A model of ``labels`` (doc_id, label 0 or 1) from at most ``sample`` of the labelled documents."""
     chosen = labels.where("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("place", F.xxhash64("doc_id", "text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -125,14 +125,13 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fact
                 rows = features(words, hashes, a, b := min(a + ROWS, batch.num_rows))
                 at = [np.flatnonzero(r) for r in rows]
                 columns = [[i.astype("<u2").tobytes() for i in at], [r[i].astype("<f2").tobytes() for r, i in zip(rows, at)]]
-                yield pa.record_batch([label.slice(a, b - a), *(pa.array(c, pa.binary()) for c in columns)], names=["label", "at", "value"])
+                yield pa.record_batch([label.slice(a, b - a), batch.column("place").slice(a, b - a), *(pa.array(c, pa.binary()) for c in columns)], names=["label", "place", "at", "value"])
 
-    found = labelled.mapInArrow(extract, "label int, at binary, value binary").toArrow()
+    found = labelled.mapInArrow(extract, "label int, place long, at binary, value binary").toArrow().sort_by("place")  # rows come in any order
     x = np.zeros((found.num_rows, BUCKETS + STRUCTURE), np.float32)
     for row, at, value in zip(x, found.column("at").to_pylist(), found.column("value").to_pylist()):
         row[np.frombuffer(at, "<u2")] = np.frombuffer(value, "<f2")
-    order = np.lexsort((x[:, 0], x[:, BUCKETS + len(_CLASSES)])) if len(x) else []  # rows come in any order
-    return fit(x[order], found.column("label").to_numpy().astype(np.float32)[order])
+    return fit(x, found.column("label").to_numpy().astype(np.float32))
 
 
 def score_quality(documents: DataFrame, model: FactorisationMachine, column: str = "quality_score") -> DataFrame:
