@@ -22,7 +22,7 @@ def local_time(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-DATE_PATTERN = r"^\[?([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
+DATE_PATTERN = r"^\[?([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def date_parts(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardledger.schema import MONEY
 
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Rounding half away from zero to cents only depends on the third decimal, so
 # the text is cut after three decimals before the exact decimal cast; longer

@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from cardledger.operators import customers as cust
 from cardledger.operators import entities, geo, quality, reports
 from cardledger.operators.ingest import (
-    check_records,
     decode_records,
     drop_headers,
-    ledger,
+    is_record_line,
     payment_date_texts,
     record_ids,
-    rejects,
 )
 from cardledger.plans.batch import load_intake, read_ledger, read_rejects, read_sourced_ledger, run_batch_layer
 from cardledger.plans import running
@@ -34,7 +32,7 @@ from cardledger.sources.tables import (
     read_payment_messages,
     stream_payment_messages,
 )
-from cardledger.storage import checkpoint_root, new_work_path
+from cardledger.storage import new_work_path
 from cardledger.streaming import decode as sdecode
 from cardledger.streaming import metrics as smetrics
 from cardledger.streaming import state as sstate
@@ -49,16 +47,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _has_shared_folder(spark: SparkSession) -> bool:
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        return False
-    return True
+def _state_of(spark: SparkSession, path: str) -> str:
+    """Tells whether a table's files have changed: their number, total size and last change."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = files.getContentSummary(p)
+    return f"{held.getFileCount()}-{held.getLength()}-{files.getFileStatus(p).getModificationTime()}"
 
 
-def _materialized(spark: SparkSession, tables_dir: str, kind: str, build) -> str:
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), kind)
+def _materialized(spark: SparkSession, tables_dir: str, table: str, kind: str, build) -> str:
+    """The written copy of what ``build`` makes of a table, made anew when the table's files change."""
+    source = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    key = (spark.sparkContext.applicationId, source, f"{kind}-{_state_of(spark, source)}")
     with _LOCK:
         path = _MATERIALIZED.get(key)
         if path is None or not _exists(spark, path):
@@ -70,51 +71,37 @@ def _materialized(spark: SparkSession, tables_dir: str, kind: str, build) -> str
 
 def _intake(spark: SparkSession, tables_dir: str) -> str:
     return _materialized(
-        spark, tables_dir, "intake",
+        spark, tables_dir, "payment_lines", "intake",
         lambda path: load_intake(spark, read_payment_lines(spark, tables_dir), path),
     )
 
 
-def _checked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numbered and checked record lines, computed lazily (no shared folder)."""
-    return check_records(record_ids(read_payment_lines(spark, tables_dir)))
-
-
 def ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed ledger of the folder's delivered payment lines.
 
-    Written once per session as an intake table under the shared checkpoint
-    folder when one is configured; computed from the lines otherwise.
+    Written as an intake table under the shared checkpoint folder, once for each
+    state of the delivered files.
     """
-    if _has_shared_folder(spark):
-        return read_ledger(spark, _intake(spark, tables_dir))
-    return ledger(_checked_lines(spark, tables_dir))
+    return read_ledger(spark, _intake(spark, tables_dir))
 
 
 def rejects_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantined record lines of the folder's delivered files."""
-    if _has_shared_folder(spark):
-        return read_rejects(spark, _intake(spark, tables_dir))
-    return rejects(_checked_lines(spark, tables_dir))
+    return read_rejects(spark, _intake(spark, tables_dir))
 
 
 def sourced_ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger with ``file_name`` and ``line_no`` of each row."""
-    if _has_shared_folder(spark):
-        return read_sourced_ledger(spark, _intake(spark, tables_dir))
-    checked = _checked_lines(spark, tables_dir)
-    return checked.filter(F.col("reason").isNull()).select(*ledger(checked).columns, "file_name", "line_no")
+    return read_sourced_ledger(spark, _intake(spark, tables_dir))
 
 
 def checked_messages_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded, numbered topic messages (accepted and rejected) of the folder."""
-    if not _has_shared_folder(spark):
-        return sdecode.check_messages(read_payment_messages(spark, tables_dir))
 
     def build(path: str) -> None:
         sdecode.check_messages(read_payment_messages(spark, tables_dir)).write.parquet(path)
 
-    return spark.read.parquet(_materialized(spark, tables_dir, "stream-intake", build))
+    return spark.read.parquet(_materialized(spark, tables_dir, "payment_messages", "stream-intake", build))
 
 
 def stream_ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +139,8 @@ def decode_payment_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_payment_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct payment date text with its timestamp (NULL when not a valid date)."""
-    return payment_date_texts(record_ids(read_payment_lines(spark, tables_dir)))
+    lines = read_payment_lines(spark, tables_dir)
+    return payment_date_texts(lines.filter(is_record_line(F.col("line"))))
 
 
 def resent_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,8 +300,6 @@ def late_reported_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geolocations with their country, written as a table (read back)."""
     ledger, shapes = ledger_of(spark, tables_dir), read_country_shapes(spark, tables_dir)
-    if not _has_shared_folder(spark):
-        return geo.payment_countries(ledger, shapes)
     path = new_work_path(spark, "payment-countries")
     geo.write_payment_countries(ledger, shapes, path)
     return spark.read.parquet(path)
@@ -389,16 +375,12 @@ def stream_renters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_running_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the topic as a stream into a versioned running-count table."""
-    if not _has_shared_folder(spark):
-        return sstate.running_city_counts(stream_ledger_of(spark, tables_dir))
     totals = running.running_city_counts(spark, new_work_path(spark, "running-city-counts"))
     return totals.run_to_end(stream_payment_messages(spark, tables_dir))
 
 
 def stream_running_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the topic as a stream into a versioned running-sum table per card."""
-    if not _has_shared_folder(spark):
-        return sstate.running_commissions(stream_ledger_of(spark, tables_dir))
     totals = running.running_card_sums(spark, new_work_path(spark, "running-card-sums"))
     totals.run_to_end(stream_payment_messages(spark, tables_dir))
     return running.running_commissions(totals)
@@ -426,8 +408,6 @@ def stream_watermarked_city_counts(spark: SparkSession, tables_dir: str) -> Data
 
 def serving_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeds the serving table with batch counts, then merges the topic stream."""
-    if not _has_shared_folder(spark):
-        return sstate.serving_city_counts(ledger_of(spark, tables_dir), stream_ledger_of(spark, tables_dir))
     view = running.serving_view(spark, new_work_path(spark, "serving-city-counts"), ledger_of(spark, tables_dir))
     view.run_to_end(stream_payment_messages(spark, tables_dir))
     return running.serving_counts(view)
