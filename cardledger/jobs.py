@@ -32,7 +32,7 @@ from cardledger.sources.tables import (
     read_payment_messages,
     stream_payment_messages,
 )
-from cardledger.storage import new_work_path
+from cardledger.storage import new_work_path, path_exists
 from cardledger.streaming import decode as sdecode
 from cardledger.streaming import metrics as smetrics
 from cardledger.streaming import state as sstate
@@ -41,12 +41,6 @@ _LOCK = threading.Lock()
 _MATERIALIZED: dict[tuple[str, str, str], str] = {}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _state_of(spark: SparkSession, path: str) -> str:
     """Tells whether a table's files have changed: their number, total size and last change."""
     jvm = spark.sparkContext._jvm
@@ -62,7 +56,7 @@ def _materialized(spark: SparkSession, tables_dir: str, table: str, kind: str, b
     key = (spark.sparkContext.applicationId, source, f"{kind}-{_state_of(spark, source)}")
     with _LOCK:
         path = _MATERIALIZED.get(key)
-        if path is None or not _exists(spark, path):
+        if path is None or not path_exists(spark, path):
             path = new_work_path(spark, kind)
             build(path)
             _MATERIALIZED[key] = path
@@ -276,7 +270,7 @@ def high_value_customer_accounts(spark: SparkSession, tables_dir: str) -> DataFr
 def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per account (latest name, city, card), upserted into a versioned table."""
     table = new_work_path(spark, "customer-dimension")
-    return cust.upsert_customer_dimension(spark, cust.customer_dimension(ledger_of(spark, tables_dir)), table)
+    return cust.upsert_customers(spark, ledger_of(spark, tables_dir), table, load=0)
 
 
 def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,8 +386,15 @@ def stream_deduplicated_payments(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_daily_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments per city and payment day; late arrivals count in their own day."""
-    return sstate.daily_city_counts(stream_ledger_of(spark, tables_dir))
+    """Runs the topic as a stream into payments per city and payment day, however late they arrive."""
+    totals = running.running_daily_city_counts(spark, new_work_path(spark, "daily-city-counts"))
+    return totals.run_to_end(stream_payment_messages(spark, tables_dir))
+
+
+def stream_customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the topic as a stream into a customer table: one current row per account."""
+    table = running.running_customers(spark, new_work_path(spark, "stream-customers"))
+    return cust.current_customers(table.run_to_end(stream_payment_messages(spark, tables_dir)))
 
 
 def stream_late_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

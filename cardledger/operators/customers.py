@@ -8,6 +8,7 @@ payments) collapses to one partial row per task instead of moving its rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.categories import is_leisure, is_rental
 from cardledger.functions.dates import local_time
 from cardledger.schema import HIGH_VALUE_LIMIT, MONEY_SUM, RECENT_FROM, RECENT_UNTIL
-from cardledger.sinks.tables import VersionedTable, replace_rows
+from cardledger.sinks.tables import VersionedTable
 
 
 def _total(amount: str = "amount"):
@@ -91,49 +92,71 @@ def high_value_customer_accounts(ledger: DataFrame, limit: Decimal = HIGH_VALUE_
     )
 
 
-def customer_dimension(ledger: DataFrame) -> DataFrame:
-    """One row per account with name, city and card of its latest payment.
+def customer_changes(ledger: DataFrame, ties: Sequence[str] = ("txn_id",)) -> DataFrame:
+    """What a part of the ledger says about each account, in a form that merges.
 
-    Latest means greatest ``ts`` (NULL counts as earliest), ties by greatest
-    ``txn_id``.  ``max_by`` is a partial aggregate, so hot accounts are merged
-    map-side.
+    ``latest`` holds the latest payment's ``ts`` (NULL counts as earliest), the
+    ``ties`` columns that order payments of equal ``ts``, and name, city and card.
     """
-    latest_key = F.struct(F.col("ts").isNotNull(), F.col("ts"), F.col("txn_id"))
+    latest = F.struct(F.col("ts").isNotNull().alias("dated"), "ts", *ties, "name", "city", "card")
     return (
         ledger.filter(F.col("account").isNotNull())
         .groupBy("account")
         .agg(
-            F.max_by(F.struct("name", "city", "card"), latest_key).alias("_latest"),
+            F.max(latest).alias("latest"),
             F.count(F.lit(1)).alias("payments"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
-        .select(
-            "account",
-            F.col("_latest.name").alias("name"),
-            F.col("_latest.city").alias("city"),
-            F.col("_latest.card").alias("card"),
-            "payments",
-            "first_ts",
-            "last_ts",
+    )
+
+
+def merge_customers(current: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """``current`` with ``changes`` of further payments; their order makes no difference."""
+    if current is None:
+        return changes
+    return (
+        current.unionByName(changes)
+        .groupBy("account")
+        .agg(
+            F.max("latest").alias("latest"),
+            F.sum("payments").alias("payments"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
     )
 
 
-def upsert_customer_dimension(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
-    """Merge ``updates`` into the versioned customer table at ``table_path``.
+def current_customers(table: DataFrame) -> DataFrame:
+    """The customer dimension as readers see it, from its merged changes."""
+    return table.select("account", "latest.name", "latest.city", "latest.card", "payments", "first_ts", "last_ts")
+
+
+def customer_dimension(ledger: DataFrame) -> DataFrame:
+    """One row per account with name, city and card of its latest payment.
+
+    Latest means greatest ``ts`` (NULL counts as earliest), ties by greatest
+    ``txn_id``.
+    """
+    return current_customers(customer_changes(ledger))
+
+
+def upsert_customers(spark: SparkSession, ledger: DataFrame, table_path: str, load: int) -> DataFrame:
+    """Merge the payments of load number ``load`` into the customer table at ``table_path``.
 
-    An account present in ``updates`` takes the new row; other accounts keep
-    their current row.  Each run writes the next version of the table (see
-    ``sinks.tables.VersionedTable``), so a failed run never leaves a
-    half-written current version.  Upserting the same rows again yields the
-    same table.
+    Loads are numbered upwards; which payments come in which load makes no
+    difference.  Each load writes its own version of the table (see
+    ``sinks.tables.VersionedTable``), so a failed load leaves the current version
+    whole, and a load run again changes nothing.
     """
     table = VersionedTable(spark, table_path)
     latest = table.latest_version()
-    version = 0 if latest is None else latest + 1
-    return table.update(version, lambda current: replace_rows(current, updates, ["account"]))
+    if latest is None or load >= latest:
+        table.update(load, lambda current: merge_customers(current, customer_changes(ledger)))
+    elif load not in table.versions():
+        raise ValueError(f"load {load} comes after load {latest}: give it a higher number")
+    return read_customer_dimension(spark, table_path)
 
 
 def read_customer_dimension(spark: SparkSession, table_path: str) -> DataFrame:
-    return VersionedTable(spark, table_path).read()
+    return current_customers(VersionedTable(spark, table_path).read())

@@ -1,6 +1,6 @@
-"""Running totals over the payment topic, kept in versioned tables.
+"""Running totals and customers over the payment topic, kept in versioned tables.
 
-Each trigger of the streaming query adds its micro-batch's increments to the
+Each trigger of the streaming query merges its micro-batch's increments into the
 previous table version and writes the next version (see
 ``sinks.tables.VersionedTable``).  Offsets live in the query checkpoint, so a
 stop and restart resumes with the next trigger and a replayed trigger rewrites
@@ -15,31 +15,32 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.operators.customers import customer_changes, merge_customers
 from cardledger.operators.reports import city_payment_counts
 from cardledger.schema import COMMISSION_RATE, MONEY_SUM
 from cardledger.sinks.tables import VersionedTable, add_counts
 from cardledger.streaming.decode import accepted_messages
-from cardledger.streaming.state import commissions_from_sums
+from cardledger.streaming.state import commissions_from_sums, daily_city_counts
 
 
 class RunningTotals:
-    """Per-key sums over a stream of topic messages, one version per trigger."""
+    """A keyed table over a stream of topic messages, one version per trigger.
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str],
-                 increments: Callable[[DataFrame], DataFrame], *, first_version: int = 0):
+    ``increments`` turns a micro-batch into rows of the table; ``merge`` puts them
+    into the current table (None at first).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, increments: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = VersionedTable(spark, f"{self.root}/table")
-        self.keys, self.measures = list(keys), list(measures)
         self.increments = increments
-        self.first_version = first_version
+        self.merge = merge
 
     def handle(self, batch: DataFrame, trigger: int) -> None:
         delta = self.increments(batch)
-        self.table.update(
-            self.first_version + trigger + 1,
-            lambda current: add_counts(current, delta, self.keys, self.measures),
-        )
+        self.table.update(trigger + 1, lambda current: self.merge(current, delta))
 
     def start(self, messages: DataFrame, *, available_now: bool = True, processing_seconds: int = 5):
         writer = messages.writeStream.foreachBatch(self.handle).option(
@@ -61,6 +62,10 @@ class RunningTotals:
         return self.table.read()
 
 
+def _sums(keys: Sequence[str], measures: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    return lambda current, delta: add_counts(current, delta, keys, measures)
+
+
 def _city_increments(batch: DataFrame) -> DataFrame:
     return accepted_messages(batch).groupBy("city").agg(F.count(F.lit(1)).alias("txn_count"))
 
@@ -71,12 +76,28 @@ def _card_increments(batch: DataFrame) -> DataFrame:
 
 def running_city_counts(spark: SparkSession, root: str) -> RunningTotals:
     """``(city, txn_count)`` over every payment of the stream so far."""
-    return RunningTotals(spark, root, ["city"], ["txn_count"], _city_increments)
+    return RunningTotals(spark, root, _city_increments, _sums(["city"], ["txn_count"]))
 
 
 def running_card_sums(spark: SparkSession, root: str) -> RunningTotals:
     """``(card, amount_sum)``; commissions are taken on read (exact decimals)."""
-    return RunningTotals(spark, root, ["card"], ["amount_sum"], _card_increments)
+    return RunningTotals(spark, root, _card_increments, _sums(["card"], ["amount_sum"]))
+
+
+def running_daily_city_counts(spark: SparkSession, root: str) -> RunningTotals:
+    """``(day, city, txn_count)`` by payment day; late payments count in their own day."""
+    return RunningTotals(
+        spark, root, lambda batch: daily_city_counts(accepted_messages(batch)), _sums(["day", "city"], ["txn_count"])
+    )
+
+
+def running_customers(spark: SparkSession, root: str) -> RunningTotals:
+    """Customer changes per account (read them with ``customers.current_customers``).
+
+    Payments of equal time are ordered by batch, then by their place in the topic.
+    """
+    ties = ("batch_start", "partition", "offset")
+    return RunningTotals(spark, root, lambda batch: customer_changes(accepted_messages(batch), ties), merge_customers)
 
 
 def running_commissions(totals: RunningTotals, rate: Decimal = COMMISSION_RATE) -> DataFrame:
@@ -92,7 +113,7 @@ def serving_view(spark: SparkSession, root: str, batch_ledger: DataFrame) -> Run
             "city", F.lit(0).cast("bigint").alias("batch_count"), F.col("txn_count").alias("stream_count")
         )
 
-    view = RunningTotals(spark, root, ["city"], ["batch_count", "stream_count"], stream_increments)
+    view = RunningTotals(spark, root, stream_increments, _sums(["city"], ["batch_count", "stream_count"]))
     if view.table.latest_version() is None:
         seed = city_payment_counts(batch_ledger).select(
             "city", F.col("txn_count").alias("batch_count"), F.lit(0).cast("bigint").alias("stream_count")

@@ -1,42 +1,43 @@
 """The speed layer: one topic subscription, seven outputs, restartable.
 
 Micro-batches are the 5-second windows of the broker timestamp, so a window's
-messages may reach Spark in more than one trigger.  The query therefore runs
-in two steps inside ``foreachBatch``:
-
-1. *stage* -- the trigger's raw messages are written under
-   ``state/staged/trigger=<id>`` (overwritten on replay, so idempotent);
-2. *emit*  -- windows that the watermark (largest timestamp seen minus
-   ``lateness_seconds``) has closed and that were not emitted yet are read
-   back from the staged rows (pruned by ``batch_start``), decoded and numbered
-   once, written as a ledger and rejects, and every output is derived from
-   that ledger: five go to topics, two to text folders named by batch.
-
-Progress (largest timestamp seen, windows emitted, triggers still holding
-open windows) is one small row per trigger in a versioned table under
-``state/progress``; each step reads one progress row and only the staged
-folders of pending triggers, so the cost per trigger does not grow with the
-age of the stream.  Offsets live in the query checkpoint, so a
-restart resumes where the last committed trigger ended; a replayed trigger
-re-stages and re-emits the same windows into the same folders, which are
-overwritten, so no file output is repeated.  Messages whose window was already
-emitted (a partition lagging by more than ``lateness_seconds``) are written to
-``late/`` instead of being dropped silently.  ``flush`` emits the windows still
-open when a bounded run ends.
+messages may reach Spark in more than one trigger, and a topic partition may lag
+behind the others by any time.  Each trigger therefore takes two steps:
+
+1. *stage* -- its raw messages are written under
+   ``state/staged/day=<d>/trigger=<id>``, by the day of their window;
+2. *emit*  -- two kinds of windows are decoded and numbered once for all outputs:
+   those that the watermark (largest timestamp seen minus ``lateness_seconds``) has
+   newly closed, and those emitted before that got more messages in this trigger.
+   The latter are read back whole from the staged messages of their days.
+
+Every emission has a *revision*, a number that grows with the triggers.  Its rows
+are written to ``outputs/<name>/revision=<n>`` and from there to topics and text
+folders.  A window's rows of its newest revision replace all earlier ones: the text
+folders, named by batch, are overwritten; messages already sent to a topic cannot
+be, so they carry their revision (see ``sinks.topics``).
+
+Progress (largest timestamp seen, end of the windows emitted, staged folders still
+holding open windows) is one small row per trigger in a versioned table.  Offsets
+live in the query checkpoint: a restart resumes where the last committed trigger
+ended, and a replayed trigger writes the same revision again.  ``flush`` emits the
+windows still open when a bounded run ends; the stream may go on afterwards.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.schema import MESSAGES_SCHEMA, MICRO_BATCH_SECONDS
 from cardledger.sinks.tables import VersionedTable
-from cardledger.sinks.topics import FolderPublisher
+from cardledger.sinks.topics import FolderPublisher, newest_revision
 from cardledger.sources.tables import stream_payment_messages
-from cardledger.storage import new_work_path
+from cardledger.storage import new_work_path, path_exists
 from cardledger.streaming.decode import check_messages, stream_ledger, stream_rejects, with_batches
 from cardledger.streaming.metrics import TEXT_OUTPUTS, TOPIC_OUTPUTS, stream_customers
 
@@ -44,23 +45,32 @@ _LOG = logging.getLogger(__name__)
 
 # Window bounds and watermarks are kept as epoch microseconds (UTC), so no
 # Python-side time zone is involved.
-_FAR_FUTURE = 253_402_300_799_000_000  # 9999-12-31 23:59:59 UTC
 _MICROS = 1_000_000
-# Progress version written by ``flush``, after every trigger's version.
-_LAST_VERSION = 1 << 62
+_DAY = 86_400 * _MICROS
 
 
 class SpeedLayer:
-    """State and outputs of one speed-layer deployment rooted at ``root``."""
+    """State and outputs of one speed-layer deployment rooted at ``root``.
+
+    ``topics`` names the topic of an output (its own name if not given), and
+    ``parameters`` holds keyword arguments of its metric, such as
+    ``{"stream_high_value_payments": {"limit": Decimal(9000)}}``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, *, publisher=None,
                  lateness_seconds: int = 10, batch_seconds: int = MICRO_BATCH_SECONDS,
-                 preview_rows: int = 0):
+                 preview_rows: int = 0, topics: Mapping[str, str] | None = None,
+                 parameters: Mapping[str, Mapping] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.publisher = publisher or FolderPublisher(f"{self.root}/topics")
         self.lateness = lateness_seconds * _MICROS
         self.batch_seconds = batch_seconds
+        self.topics = dict(topics or {})
+        self.parameters = dict(parameters or {})
+        unknown = (self.topics.keys() - TOPIC_OUTPUTS.keys()) | (self.parameters.keys() - {*TOPIC_OUTPUTS, *TEXT_OUTPUTS})
+        if unknown:
+            raise ValueError(f"no such outputs: {sorted(unknown)}")
         self._progress = VersionedTable(spark, f"{self.root}/state/progress")
         # Number of customer rows of each emission to log for inspection (0: none).
         self.preview_rows = preview_rows
@@ -74,147 +84,131 @@ class SpeedLayer:
     def staged(self) -> str:
         return f"{self.root}/state/staged"
 
-    @property
-    def progress(self) -> str:
-        return f"{self.root}/state/progress"
-
     def text_path(self, name: str) -> str:
         return f"{self.root}/text/{name}"
 
+    def _output_path(self, name: str) -> str:
+        return f"{self.root}/outputs/{name}"
+
     # ------------------------------------------------------------ helpers
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def _progress_before(self, trigger: int) -> tuple[int | None, int | None, list[int]]:
-        """State after the last trigger before ``trigger``.
-
-        Returns (largest timestamp seen, end of emitted windows, triggers whose
-        staged rows still hold windows not emitted).  Progress is a versioned
-        table with one small row per trigger, so only one file is read.
-        """
-        version = self._progress.latest_version(below=trigger)
+    def _progress_before(self, revision: int) -> tuple[int | None, int | None, list[str]]:
+        """(largest timestamp seen, end of emitted windows, folders with open windows)."""
+        version = self._progress.latest_version(below=revision)
         if version is None:
             return None, None, []
         row = self._progress.read(version).first()
-        return row.max_timestamp, row.emitted_until, list(row.pending or [])
-
-    def _write_progress(self, version: int, max_ts, emitted_until, pending: list[int]) -> None:
-        self._progress.write(
-            self.spark.createDataFrame(
-                [(max_ts, emitted_until, pending)],
-                "max_timestamp bigint, emitted_until bigint, pending array<bigint>",
-            ),
-            version,
-        )
+        return row.max_timestamp, row.emitted_until, list(row.pending)
+
+    def _write_progress(self, revision: int, max_ts: int | None, emitted_until: int | None, pending: list[str]) -> None:
+        columns = "max_timestamp bigint, emitted_until bigint, pending array<string>"
+        self._progress.write(self.spark.createDataFrame([(max_ts, emitted_until, pending)], columns), revision)
 
     def _window_floor(self, micros: int) -> int:
         width = self.batch_seconds * _MICROS
         return micros - micros % width
 
+    def _staged_rows(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self.staged}/{folder}" for folder in folders]
+        return self.spark.read.option("basePath", self.staged).parquet(*paths)
+
     # ------------------------------------------------------------ steps
-    def handle(self, batch: DataFrame, trigger: int) -> None:
-        """``foreachBatch`` callback: stage the trigger, emit closed windows."""
-        staged = with_batches(batch.select(*MESSAGES_SCHEMA.names), self.batch_seconds)
-        staged.write.mode("overwrite").parquet(self._staged_path(trigger))
-        seen = (
-            self.spark.read.parquet(self._staged_path(trigger))
-            .agg(F.max(F.unix_micros("timestamp")))
-            .first()[0]
+    def _stage(self, batch: DataFrame, trigger: int) -> tuple[int | None, list[str]]:
+        """Writes a trigger's messages; returns their largest timestamp and the folders."""
+        day = F.floor(F.unix_micros("batch_start") / F.lit(_DAY))
+        rows = with_batches(batch.select(*MESSAGES_SCHEMA.names), self.batch_seconds)
+        (
+            rows.withColumns({"day": day, "trigger": F.lit(trigger)})
+            # Few files per day, while a busy day is still split.
+            .hint("rebalance", F.col("day"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "trigger")
+            .parquet(self.staged)
         )
+        times = with_batches(batch.select("timestamp"), self.batch_seconds)
+        found = times.groupBy(day.alias("day")).agg(F.max(F.unix_micros("timestamp")).alias("seen")).collect()
+        return max((r.seen for r in found), default=None), [f"day={r.day}/trigger={trigger}" for r in found]
 
-        max_before, emitted_until, pending = self._progress_before(trigger)
-        if seen is not None and emitted_until is not None:
-            # Messages of windows that were already emitted (their partition
-            # lagged by more than ``lateness_seconds``) are kept aside, not lost.
-            (
-                self.spark.read.parquet(self._staged_path(trigger))
-                .filter(F.unix_micros("batch_start") < F.lit(emitted_until))
-                .write.mode("overwrite")
-                .parquet(f"{self.root}/late/trigger={trigger}")
-            )
-        if seen is not None:
-            pending = sorted(set(pending) | {trigger})
-        candidates = [t for t in (max_before, seen) if t is not None]
-        max_ts = max(candidates) if candidates else None
-        close = self._window_floor(max_ts - self.lateness) if max_ts is not None else None
-        if close is not None and (emitted_until is None or close > emitted_until):
-            still_open = self.emit(emitted_until, close, tag=f"emit=t{trigger:012d}", triggers=pending)
-            pending, emitted_until = still_open, close
-        self._write_progress(trigger, max_ts, emitted_until, pending)
+    def handle(self, batch: DataFrame, trigger: int) -> None:
+        """``foreachBatch`` callback: stage the trigger, emit the windows that are due."""
+        revision = 2 * trigger  # odd ones are for flushes in between
+        seen, folders = self._stage(batch, trigger)
+        max_before, emitted_until, pending = self._progress_before(revision)
+        if seen is None:
+            self._write_progress(revision, max_before, emitted_until, pending)
+            return
+        max_ts = max(seen, max_before) if max_before is not None else seen
+        close = self._window_floor(max_ts - self.lateness)
+        if emitted_until is not None:
+            close = max(close, emitted_until)
+        self._emit_due(revision, emitted_until, close, pending, folders, max_ts)
 
     def flush(self) -> None:
         """Emit every window not emitted yet (end of a bounded run)."""
-        max_ts, emitted_until, pending = self._progress_before(_LAST_VERSION)
+        last = self._progress.latest_version()
+        if last is None:
+            return
+        revision = last | 1
+        max_ts, emitted_until, pending = self._progress_before(revision)
         if pending:
-            self.emit(emitted_until, _FAR_FUTURE, tag="emit=zflush", triggers=pending)
-        self._write_progress(_LAST_VERSION, max_ts, _FAR_FUTURE, [])
-
-    def _staged_path(self, trigger: int) -> str:
-        return f"{self.staged}/trigger={trigger}"
+            end = self._window_floor(max_ts) + self.batch_seconds * _MICROS
+            self._emit_due(revision, emitted_until, end, pending, [], max_ts)
 
-    def emit(self, start: int | None, end: int, *, tag: str, triggers: list[int]) -> list[int]:
-        """Decode, number and publish the windows starting in ``[start, end)`` (epoch µs).
-
-        Reads only the staged folders of ``triggers`` and returns those that
-        still hold windows at or after ``end``.
-        """
-        rows = self.spark.read.option("basePath", self.staged).parquet(
-            *(self._staged_path(t) for t in triggers)
-        )
+    def _emit_due(self, revision: int, start: int | None, end: int, pending: list[str], new: list[str], max_ts: int) -> None:
+        """Emits the windows of ``[start, end)``, and those before that ``new`` folders add to."""
         window = F.unix_micros("batch_start")
-        cond = window < F.lit(end)
-        if start is not None:
-            cond = cond & (window >= F.lit(start))
-        open_triggers = [
-            r.trigger for r in rows.filter(window >= F.lit(end)).select("trigger").distinct().collect()
-        ]
-        rows = rows.drop("trigger")
-        # A message replayed into two triggers is staged twice; numbering keeps
+        open_folders = sorted({*pending, *new})
+        rows = self._staged_rows(open_folders)
+        due = [rows.where((window < end) & (window >= start) if start is not None else window < end)]
+        if start is not None and new:
+            late = self._staged_rows(new).where(window < start)
+            late_days = [f"day={r.day}" for r in late.select("day").distinct().collect()]
+            if late_days:
+                due.append(self._staged_rows(late_days).join(late.select("batch_start").distinct(), "batch_start", "left_semi"))
+        still_open = rows.where(window >= end).select("day", "trigger").distinct().collect()
+        messages = reduce(DataFrame.unionByName, [part.select(*MESSAGES_SCHEMA.names) for part in due])
+        self.emit(messages, revision)
+        self._write_progress(revision, max_ts, end, sorted(f"day={r.day}/trigger={r.trigger}" for r in still_open))
+
+    def emit(self, messages: DataFrame, revision: int) -> None:
+        """Decode, number and publish whole windows of messages."""
+        # A message read twice from the topic is staged twice; numbering keeps
         # one row per (partition, offset).
-        checked_path = f"{self.root}/ledger/{tag}"
-        check_messages(rows.filter(cond).drop("batch_start"), self.batch_seconds).write.mode(
-            "overwrite"
-        ).parquet(checked_path)
+        checked_path = f"{self.root}/ledger/revision={revision}"
+        check_messages(messages, self.batch_seconds).write.mode("overwrite").parquet(checked_path)
         checked = self.spark.read.parquet(checked_path)
+        if checked.isEmpty():
+            return
         ledger = stream_ledger(checked)
-        stream_rejects(checked).write.mode("overwrite").parquet(f"{self.root}/rejects/{tag}")
+        stream_rejects(checked).write.mode("overwrite").parquet(f"{self.root}/rejects/revision={revision}")
 
         if self.preview_rows:
             first = stream_customers(ledger).orderBy("batch_start", "txn_id").limit(self.preview_rows)
             for row in first.collect():
-                _LOG.info("%s customer %s", tag, row.asDict())
-
-        counts = []
-        for name, metric in TOPIC_OUTPUTS.items():
-            observed = Observation(name)
-            out = metric(ledger)
-            self.publisher.publish(out.observe(observed, F.count(F.lit(1)).alias("rows")), name, tag)
-            counts.append((name, _observed_rows(observed, out)))
-        for name, metric in TEXT_OUTPUTS.items():
-            out = metric(ledger)
-            value = F.to_json(F.struct(*[c for c in out.columns if c != "batch_start"]))
-            observed = Observation(name)
-            (
-                out.observe(observed, F.count(F.lit(1)).alias("rows"))
-                .select(
-                    value.alias("value"),
-                    _utc_label(F.col("batch_start")).alias("batch"),
-                )
-                # One folder per batch: spread the batches over all cores so a
-                # catch-up emission of many windows writes them in parallel.
-                .repartition(self.spark.sparkContext.defaultParallelism, "batch")
-                .write.mode("overwrite")
-                .partitionBy("batch")
-                .text(f"{self.text_path(name)}/{tag}")
-            )
-            counts.append((name, _observed_rows(observed, out)))
-        # Rows written per output by this emission, overwritten on replay.
-        self.spark.createDataFrame(counts, "output string, rows bigint").write.mode("overwrite").parquet(
-            f"{self.root}/state/written/{tag}"
+                _LOG.info("revision %s customer %s", revision, row.asDict())
+
+        for name, metric in {**TOPIC_OUTPUTS, **TEXT_OUTPUTS}.items():
+            path = f"{self._output_path(name)}/revision={revision}"
+            metric(ledger, **self.parameters.get(name, {})).write.mode("overwrite").parquet(path)
+            rows = self.spark.read.parquet(path)
+            if name in TOPIC_OUTPUTS:
+                self.publisher.publish(rows, self.topics.get(name, name), revision)
+            else:
+                self._write_batches(rows, name)
+
+    def _write_batches(self, rows: DataFrame, name: str) -> None:
+        """One text folder per batch; a batch written before is replaced."""
+        value = F.to_json(F.struct(*[c for c in rows.columns if c != "batch_start"]))
+        (
+            rows.select(value.alias("value"), _utc_label(F.col("batch_start")).alias("batch"))
+            # Spread the batches over all cores, so a catch-up emission of many
+            # windows writes their folders in parallel.
+            .repartition(self.spark.sparkContext.defaultParallelism, "batch")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .text(self.text_path(name))
         )
-        return sorted(open_triggers)
 
     # ------------------------------------------------------------ running
     def start(self, messages: DataFrame, *, available_now: bool = True, processing_seconds: int = MICRO_BATCH_SECONDS):
@@ -225,14 +219,21 @@ class SpeedLayer:
             writer = writer.trigger(processingTime=f"{processing_seconds} seconds")
         return writer.start()
 
+    def output(self, name: str) -> DataFrame:
+        """The rows of an output as they stand: each window's newest revision."""
+        return newest_revision(self.spark.read.parquet(self._output_path(name))).drop("revision")
+
     def output_rows(self) -> DataFrame:
-        """``(output, rows)``: rows written so far for each of the seven outputs."""
+        """``(output, rows)``: rows that stand in each of the seven outputs."""
         names = [*TOPIC_OUTPUTS, *TEXT_OUTPUTS]
         every = self.spark.createDataFrame([(n, 0) for n in names], "output string, rows bigint")
-        written = f"{self.root}/state/written"
-        if self._exists(written):
-            every = every.unionByName(self.spark.read.parquet(written).select("output", "rows"))
-        return every.groupBy("output").agg(F.sum("rows").cast("bigint").alias("rows"))
+        if self._progress.latest_version() is None or not path_exists(self.spark, f"{self.root}/outputs"):
+            return every
+        for name in names:
+            written = self.spark.read.parquet(self._output_path(name)).groupBy("batch_start", "revision").count()
+            newest = written.groupBy("batch_start").agg(F.max(F.struct("revision", "count")).alias("newest"))
+            every = every.unionByName(newest.select(F.lit(name).alias("output"), F.col("newest.count").alias("rows")))
+        return every.groupBy("output").agg(F.sum("rows").alias("rows"))
 
 
 def _utc_label(ts: Column) -> Column:
@@ -241,15 +242,6 @@ def _utc_label(ts: Column) -> Column:
     return F.date_format(utc_wall_clock, "yyyyMMddHHmmss")
 
 
-def _observed_rows(observed: Observation, df: DataFrame) -> int:
-    """Rows seen while writing ``df``; a write with no tasks reports no
-    metrics, and then the (small, derived) frame is counted instead."""
-    try:
-        return int(observed.get.get("rows", 0))
-    except Exception:
-        return df.count()
-
-
 def run_speed_layer(spark: SparkSession, messages: DataFrame, root: str, **kwargs) -> DataFrame:
     """Run the speed layer over a bounded stream to its end and flush it."""
     layer = SpeedLayer(spark, root, **kwargs)

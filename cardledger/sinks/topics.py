@@ -1,10 +1,14 @@
 """Publishing result rows to topics.
 
 Each row becomes one message whose value is the row as a JSON object (or one
-column as text with ``value_col``).  With a Kafka publisher the rows go to the
-broker through Spark's Kafka sink (at-least-once); with a folder publisher each
-micro-batch's messages land as text files named by topic and batch, which is
-idempotent under replays and lets the speed layer run where no broker exists.
+column as text with ``value_col``).  A batch whose messages came late is published
+again as a whole, with a higher revision: readers keep, for each ``batch_start``,
+the messages of the largest revision (``newest_revision``).
+
+A Kafka publisher sends the rows through Spark's Kafka sink (at least once) with the
+revision as a message header.  A folder publisher writes them as text files under
+``<topic>/revision=<n>``, which is idempotent under replays and lets the speed layer
+run where no broker exists.
 """
 
 from __future__ import annotations
@@ -21,6 +25,12 @@ def to_messages(df: DataFrame, topic: str, *, value_col: str | None = None) -> D
     return df.select(F.lit(topic).alias("topic"), value.alias("value"))
 
 
+def newest_revision(rows: DataFrame) -> DataFrame:
+    """For each ``batch_start``, the rows of its largest ``revision``."""
+    newest = rows.groupBy("batch_start").agg(F.max("revision").alias("revision"))
+    return rows.join(newest, ["batch_start", "revision"], "left_semi")
+
+
 class KafkaPublisher:
     """Writes messages to a Kafka cluster (needs the Kafka connector)."""
 
@@ -28,26 +38,28 @@ class KafkaPublisher:
         self.bootstrap_servers = bootstrap_servers
         self.options = dict(options or {})
 
-    def publish(self, df: DataFrame, topic: str, batch_id: int, *, value_col: str | None = None) -> None:
-        writer = to_messages(df, topic, value_col=value_col).write.format("kafka").option(
-            "kafka.bootstrap.servers", self.bootstrap_servers
-        )
-        for key, value in self.options.items():
-            writer = writer.option(key, value)
-        writer.save()
+    def publish(self, df: DataFrame, topic: str, revision: int, *, value_col: str | None = None) -> None:
+        self.messages(df, topic, revision, value_col=value_col).write.format("kafka").options(
+            **{"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
+        ).save()
+
+    @staticmethod
+    def messages(df: DataFrame, topic: str, revision: int, *, value_col: str | None = None) -> DataFrame:
+        """The rows as messages with a ``revision`` header (decimal text)."""
+        header = F.struct(F.lit("revision").alias("key"), F.encode(F.lit(str(revision)), "UTF-8").alias("value"))
+        return to_messages(df, topic, value_col=value_col).withColumn("headers", F.array(header))
 
 
 class FolderPublisher:
-    """Writes each batch's messages to ``root/<topic>/batch=<id>`` as text."""
+    """Writes each revision's messages to ``root/<topic>/revision=<n>`` as text."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def path(self, topic: str, batch_id) -> str:
-        folder = batch_id if "=" in str(batch_id) else f"batch={batch_id}"
-        return f"{self.root}/{topic}/{folder}"
+    def path(self, topic: str, revision: int) -> str:
+        return f"{self.root}/{topic}/revision={revision}"
 
-    def publish(self, df: DataFrame, topic: str, batch_id: int, *, value_col: str | None = None) -> None:
+    def publish(self, df: DataFrame, topic: str, revision: int, *, value_col: str | None = None) -> None:
         to_messages(df, topic, value_col=value_col).select("value").write.mode("overwrite").text(
-            self.path(topic, batch_id)
+            self.path(topic, revision)
         )

@@ -6,8 +6,10 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
 from cardledger.schema import HEADER_TEXT, MESSAGES_SCHEMA
-from cardledger.sinks.topics import FolderPublisher, to_messages
+from cardledger.sinks.topics import FolderPublisher, KafkaPublisher, to_messages
 from cardledger.streaming import decode, metrics, state
 
 UTC = dt.timezone.utc
@@ -78,23 +80,41 @@ def test_topic_messages_are_json_rows(spark, workdir):
     assert spark.read.text(publisher.path("task1", 7)).count() == counts.count()
 
 
-def test_speed_layer_keeps_messages_of_emitted_windows_aside(spark, workdir):
+def test_speed_layer_emits_a_window_again_when_messages_come_late(spark, workdir):
     from cardledger.plans.speed import SpeedLayer
 
     rows = [(k, v, "card-payments", p, o, ts, 0) for k, v, p, o, ts in MESSAGES]
     first = spark.createDataFrame(rows[:6], MESSAGES_SCHEMA)
-    # A made-up straggler: partition 1 offset 9, stamped in the first window.
+    # A made-up straggler in the first window, from the partition that was read before.
     straggler = spark.createDataFrame(
-        [(None, RECORD_A, "card-payments", 1, 9, T0 + dt.timedelta(seconds=3), 0)], MESSAGES_SCHEMA
+        [(None, RECORD_A, "card-payments", 0, 9, T0 + dt.timedelta(seconds=3), 0)], MESSAGES_SCHEMA
     )
-    layer = SpeedLayer(spark, f"{workdir}/speed", lateness_seconds=0)
+    layer = SpeedLayer(spark, f"{workdir}/speed", lateness_seconds=0, topics={"stream_leisure_payments": "leisure"},
+                       parameters={"stream_high_value_payments": {"limit": Decimal(9000)}})
     layer.handle(first, 0)
     layer.handle(straggler, 1)
+    layer.handle(straggler, 1)  # a replayed trigger
+    layer.flush()
     layer.flush()
-    late = spark.read.parquet(f"{workdir}/speed/late")
-    assert [(r.partition, r.offset) for r in late.collect()] == [(1, 9)]
+    found = {(r.batch_start.second, r.txn_id) for r in layer.output("stream_leisure_payments").collect()}
+    assert found == {(0, 1), (0, 3), (5, 1)}
     totals = {r.output: r.rows for r in layer.output_rows().collect()}
-    assert totals["stream_leisure_payments"] == 2
+    assert totals["stream_leisure_payments"] == 3
+    assert totals["stream_high_value_payments"] == 0
+    assert spark.read.text(f"{workdir}/speed/topics/leisure").count() > 0
+
+
+def test_speed_layer_refuses_unknown_outputs(spark, workdir):
+    from cardledger.plans.speed import SpeedLayer
+
+    with pytest.raises(ValueError, match="no such outputs"):
+        SpeedLayer(spark, workdir, topics={"task1": "x"})
+
+
+def test_kafka_messages_carry_their_revision(spark):
+    counts = metrics.stream_city_counts(decode.stream_ledger(decode.check_messages(frame(spark))))
+    sent = KafkaPublisher.messages(counts, "task1", 4).collect()
+    assert {(r.topic, r.headers[0].key, bytes(r.headers[0].value)) for r in sent} == {("task1", "revision", b"4")}
 
 
 def test_speed_layer_logs_a_customer_preview(spark, workdir, caplog):

@@ -53,23 +53,21 @@ def test_approx_customers_within_ten_percent(ledger):
     assert resplit == approx
 
 
-def test_customer_dimension_upsert_is_idempotent(spark, ledger, workdir):
-    dim = cust.customer_dimension(ledger)
+def test_customers_loaded_in_any_parts_equal_one_load(spark, ledger, workdir):
+    expected = rows_of_spark(cust.customer_dimension(ledger))
+    thirds = [ledger.where(F.col("txn_id") % 3 == part) for part in (2, 0, 1)]
     table = f"{workdir}/customers"
-    first = rows_of_spark(cust.upsert_customer_dimension(spark, dim, table))
-    second = rows_of_spark(cust.upsert_customer_dimension(spark, dim, table))
-    assert first == second == rows_of_spark(dim)
-    assert rows_of_spark(cust.read_customer_dimension(spark, table)) == first
-
-
-def test_customer_dimension_upsert_replaces_changed_accounts(spark, workdir):
-    ddl = "account string, name string, city string, card string, payments bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
-    table = f"{workdir}/dim"
-    old = spark.createDataFrame([("A", "Ann", "Lima", "Visa", 1, None, None), ("B", "Bo", "Oslo", "Amex", 2, None, None)], ddl)
-    new = spark.createDataFrame([("B", "Bo", "Rome", "Amex", 3, None, None), ("C", "Cy", None, None, 1, None, None)], ddl)
-    cust.upsert_customer_dimension(spark, old, table)
-    merged = {r.account: (r.city, r.payments) for r in cust.upsert_customer_dimension(spark, new, table).collect()}
-    assert merged == {"A": ("Lima", 1), "B": ("Rome", 3), "C": (None, 1)}
+    for load, part in enumerate(thirds):
+        cust.upsert_customers(spark, part, table, load)
+    assert rows_of_spark(cust.read_customer_dimension(spark, table)) == expected
+    for load in (2, 0):  # loads run again
+        assert rows_of_spark(cust.upsert_customers(spark, thirds[load], table, load)) == expected
+
+
+def test_customers_refuse_a_load_numbered_below_the_table(spark, ledger, workdir):
+    cust.upsert_customers(spark, ledger, f"{workdir}/customers", 5)
+    with pytest.raises(ValueError, match="higher number"):
+        cust.upsert_customers(spark, ledger, f"{workdir}/customers", 4)
 
 
 def test_csv_sink_keeps_padding(spark, workdir):

@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger import jobs
+from cardledger.operators.customers import current_customers, customer_changes
+from cardledger.plans import running
 from cardledger.plans.speed import SpeedLayer
 from cardledger.schema import MESSAGES_SCHEMA
+from cardledger.sinks.topics import newest_revision
 from cardledger.streaming import decode, metrics, state
 from tests.compare import rows_of_spark
 from tests.conftest import tables
@@ -64,9 +67,63 @@ def _run(layer, spark, folder):
 
 
 def _topic_rows(spark, root, name):
-    return spark.read.text(f"{root}/topics/{name}").select(
-        F.from_json("value", TOPIC_SCHEMAS[name]).alias("r")
-    ).select("r.*")
+    sent = spark.read.text(f"{root}/topics/{name}").select(
+        F.from_json("value", TOPIC_SCHEMAS[name]).alias("r"), "revision"
+    )
+    return newest_revision(sent.select("r.*", "revision")).drop("revision")
+
+
+@pytest.fixture(scope="module")
+def partition_files(spark, tmp_path_factory):
+    """The sf0.001 topic as one file per topic partition: all but the first lag."""
+    folder = tmp_path_factory.mktemp("partition-files")
+    messages = spark.read.parquet(f"{tables('sf0.001')}/payment_messages.parquet")
+    files = []
+    for (partition,) in messages.select("partition").distinct().orderBy("partition").collect():
+        out = folder / f"partition{partition}"
+        messages.where(F.col("partition") == partition).coalesce(1).write.parquet(str(out))
+        target = folder / f"messages_{partition}.parquet"
+        shutil.copyfile(next(out.glob("*.parquet")), target)
+        os.utime(target, (1_000_000 + partition * 100,) * 2)
+        files.append(str(target))
+    return files
+
+
+def test_speed_layer_is_complete_when_partitions_lag(spark, partition_files, workdir):
+    assert len(partition_files) > 1
+    source = f"{workdir}/source"
+    os.makedirs(source)
+    for file in partition_files[:1]:
+        shutil.copy2(file, source)
+    _run(SpeedLayer(spark, f"{workdir}/speed"), spark, source)
+    for file in partition_files[1:]:
+        shutil.copy2(file, source)
+    layer = SpeedLayer(spark, f"{workdir}/speed")  # restarted
+    _run(layer, spark, source)
+    layer.flush()
+
+    ledger = jobs.stream_ledger_of(spark, tables("sf0.001"))
+    for name, metric in {**metrics.TOPIC_OUTPUTS, **metrics.TEXT_OUTPUTS}.items():
+        expected = rows_of_spark(metric(ledger))
+        assert rows_of_spark(layer.output(name)) == expected, name
+        if name in metrics.TOPIC_OUTPUTS:
+            assert rows_of_spark(_topic_rows(spark, f"{workdir}/speed", name)) == expected, name
+        else:  # late batches replace their text folders
+            assert spark.read.text(layer.text_path(name)).count() == len(expected), name
+
+
+def test_running_customers_and_days_survive_restart(spark, partition_files, workdir):
+    source = f"{workdir}/source"
+    os.makedirs(source)
+    makers = {"customers": running.running_customers, "days": running.running_daily_city_counts}
+    for files in (partition_files[1:], partition_files[:1]):
+        for file in files:
+            shutil.copy2(file, source)
+        found = {name: make(spark, f"{workdir}/{name}").run_to_end(_stream(spark, source)) for name, make in makers.items()}
+    ledger = jobs.stream_ledger_of(spark, tables("sf0.001"))
+    assert rows_of_spark(found["days"]) == rows_of_spark(state.daily_city_counts(ledger))
+    whole = current_customers(customer_changes(ledger, ("batch_start", "txn_id")))
+    assert rows_of_spark(current_customers(found["customers"])) == rows_of_spark(whole)
 
 
 def test_speed_layer_matches_table_forms_and_survives_restart(spark, staged_files, workdir):
@@ -202,8 +259,6 @@ def test_late_payments_are_over_an_hour(spark):
 
 
 def test_running_totals_survive_restart_and_replay(spark, staged_files, workdir):
-    from cardledger.plans import running
-
     files = staged_files
     src = f"{workdir}/src"
     os.makedirs(src)
@@ -226,8 +281,6 @@ def test_running_totals_survive_restart_and_replay(spark, staged_files, workdir)
 
 
 def test_serving_view_merges_both_layers(spark, staged_files, workdir):
-    from cardledger.plans import running
-
     files = staged_files
     src = f"{workdir}/src"
     os.makedirs(src)
