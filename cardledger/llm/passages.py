@@ -6,7 +6,9 @@ corpus is repeated, and all words that repeated windows cover are removed.
 Windows are dealt to shards by their content: by the smallest hash among the
 ``ANCHOR`` words long runs inside them.  Neighbouring windows mostly have the same
 such anchor and travel as one segment, and equal windows always meet.  Anchors that
-occur once in the corpus prove all their windows unique; these go no further.  Each
+occur once in the corpus prove all their windows unique; these go no further.  Where
+too many different segments share an anchor, as around a passage that very many
+documents quote, each of their windows travels alone under its own hash.  Each
 shard puts its distinct segments, with their numbers of copies, into a compressed
 FM-index.  The segments are then streamed through it, and backward search tells
 which of their windows occur at least twice.
@@ -30,8 +32,10 @@ from cardledger.llm.fm_index import FMIndex
 from cardledger.llm.words import NOT_SPACE, Words, mix, slices, split_words
 
 ANCHOR = 10
-#: Words that one index holds, more only if a single anchor has more.
+#: Words that one index holds.
 INDEX_WORDS = 1_000_000
+#: Different segments that may share an anchor; beyond it their windows are dealt one by one.
+CROWD = 16_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -43,7 +47,7 @@ class Segments:
 
     def __init__(self, words: Words, window: int):
         hashes, n = words.hashes(), len(words.starts)
-        self.row = self.start = self.windows = self.anchor = self.content = np.zeros(0, np.int64)
+        self.row = self.start = self.windows = self.anchor = self.content = self.each = np.zeros(0, np.int64)
         if n < window:
             return
         power, inverse = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, f)]), dtype=np.uint64) for f in (_FACTOR, _INVERSE))
@@ -65,6 +69,14 @@ class Segments:
         self.start = begins - words.first[self.row]
         self.anchor = anchors[place[begins]].view(np.int64)
         self.content = run(begins, ends + window - 1).view(np.int64)
+        own = np.flatnonzero(whole)
+        self.each = run(own, own + window).view(np.int64)  # every window by itself, in the segments' order
+
+
+def with_company(segments: DataFrame) -> DataFrame:
+    """The segments whose anchor others have too, and how many have it (``times``)."""
+    several = segments.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
+    return segments.join(several, "anchor")
 
 
 def find_repeats(documents: DataFrame, window_words: int = 35) -> DataFrame:
@@ -80,6 +92,13 @@ def find_repeats(documents: DataFrame, window_words: int = 35) -> DataFrame:
             columns = (s.start.astype(np.int32), s.windows.astype(np.int32), s.anchor, s.content)
             yield pa.record_batch([batch.column("doc_id").take(pa.array(s.row)), *map(pa.array, columns)], names=["doc_id", "start", "n", "anchor", "content"])
 
+    def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            s = Segments(split_words(batch.column("text"), NOT_SPACE), window_words)
+            ends = np.concatenate([[0], np.cumsum(s.windows)]).astype(np.int32)
+            columns = (pa.array(s.start.astype(np.int32)), pa.array(s.anchor), pa.ListArray.from_arrays(pa.array(ends), pa.array(s.each)))
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(s.row)), *columns], names=["doc_id", "start", "anchor", "windows"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"), NOT_SPACE)
@@ -122,8 +141,14 @@ def find_repeats(documents: DataFrame, window_words: int = 35) -> DataFrame:
             yield searched(last=True)
 
     segments = texts.mapInArrow(cut, f"doc_id {kind}, start int, n int, anchor long, content long")
-    several = segments.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    shared = written(segments.join(several, "anchor", "left_semi"), "shared-segments")
+    shared = written(with_company(segments), "shared-segments")
+    different = shared.where(F.col("times") > CROWD).select("anchor", "content").distinct()
+    crowded = written(different.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowded-anchors")
+    if not crowded.isEmpty():
+        alone = texts.mapInArrow(cut_windows, f"doc_id {kind}, start int, anchor long, windows array<long>").join(crowded, "anchor", "left_semi")
+        alone = alone.select("doc_id", "start", F.posexplode("windows").alias("place", "anchor"))
+        alone = alone.select("doc_id", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("n"), "anchor", F.col("anchor").alias("content"))
+        shared = shared.join(crowded, "anchor", "left_anti").unionByName(written(with_company(alone), "shared-windows"))
 
     example = F.min(F.struct("doc_id", "start", "n")).alias("example")
     distinct = shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), example)

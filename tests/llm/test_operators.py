@@ -66,7 +66,9 @@ def test_index_counts_windows():
         assert FMIndex(text, lengths, copies).repeated_windows(lengths, 4).tolist() == expected
 
 
-def test_repeated_passages(documents, texts, nothing):
+@pytest.mark.parametrize("crowd", [passages.CROWD, 1])
+def test_repeated_passages(documents, texts, nothing, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
     seen = Counter(tuple(words(t)[i : i + 35]) for t in texts.values() for i in range(len(words(t)) - 34))
     found = passages.remove_repeats(documents).collect()
     assert len(found) == len(texts)
