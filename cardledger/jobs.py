@@ -273,6 +273,11 @@ def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.upsert_customers(spark, ledger_of(spark, tables_dir), table, load=0)
 
 
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's payments in time order with the running balance."""
+    return cust.account_statements(ledger_of(spark, tables_dir))
+
+
 def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities written in several ways (padding, case) with the payments under each spelling."""
     return quality.city_spelling_variants(ledger_of(spark, tables_dir))
@@ -304,6 +309,11 @@ def country_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.country_payment_totals(ledger_of(spark, tables_dir), read_country_shapes(spark, tables_dir))
 
 
+def spending_abroad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's home country and what it spends in other countries."""
+    return geo.spending_abroad(ledger_of(spark, tables_dir), read_country_shapes(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ speed layer
 
 
@@ -414,6 +424,13 @@ def serving_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running.serving_counts(view)
 
 
+def serving_layer_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The aggregate reports over both layers: files up to the handover time, the topic from then on."""
+    layer = running.ServingLayer(spark, new_work_path(spark, "serving-layer"))
+    layer.load_files(ledger_of(spark, tables_dir), load=0)
+    return layer.run_to_end(stream_payment_messages(spark, tables_dir))
+
+
 def stream_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments per country in each micro-batch."""
     located = geo.resolve_countries(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.categories import is_leisure, is_rental
 from cardledger.functions.dates import local_time
+from cardledger.operators.running import running_totals
 from cardledger.schema import HIGH_VALUE_LIMIT, MONEY_SUM, RECENT_FROM, RECENT_UNTIL
 from cardledger.sinks.tables import VersionedTable
 
@@ -92,6 +93,21 @@ def high_value_customer_accounts(ledger: DataFrame, limit: Decimal = HIGH_VALUE_
     )
 
 
+def account_statements(ledger: DataFrame) -> DataFrame:
+    """Every account's payments in time order, numbered, with the balance after each.
+
+    Payments without a time come first, payments of equal time by ``txn_id``.  A
+    payment without an amount leaves the balance as it was.
+    """
+    payments = ledger.filter(F.col("account").isNotNull()).select("account", "txn_id", "ts", "description", "amount")
+    totals = {"entry": F.lit(1), "balance": F.col("amount")}
+    entries = running_totals(payments, [F.col("ts").asc_nulls_first(), F.col("txn_id")], totals, group=["account"])
+    return entries.select(
+        "account", F.col("entry").cast("bigint").alias("entry"), "txn_id", "ts", "description", "amount",
+        F.col("balance").cast(MONEY_SUM).alias("balance"),
+    )
+
+
 def customer_changes(ledger: DataFrame, ties: Sequence[str] = ("txn_id",)) -> DataFrame:
     """What a part of the ledger says about each account, in a form that merges.
 

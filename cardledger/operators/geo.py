@@ -118,3 +118,34 @@ def country_payment_totals(ledger: DataFrame, shapes: DataFrame, **kwargs) -> Da
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
     )
+
+
+def spending_abroad(ledger: DataFrame, shapes: DataFrame, **kwargs) -> DataFrame:
+    """Each account's home country, and its payments and spending in other countries.
+
+    Home is where most of the account's payments are, the alphabetically first of
+    equals; NULL where no payment lies in a country.
+    """
+    points = ledger.filter(F.col("account").isNotNull()).select("account", "lat", "lon", "amount")
+    per_country = (
+        resolve_countries(points, shapes, **kwargs)
+        .groupBy("account", "country")
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("total"))
+    )
+    placed = F.col("country") != F.lit(DEFAULT_LABEL)
+    most = F.struct((-F.col("n")).alias("less"), "country", "n", "total")
+    accounts = per_country.groupBy("account").agg(
+        F.min(F.when(placed, most)).alias("home"),
+        F.sum("n").alias("payments"),
+        F.coalesce(F.sum(F.when(placed, F.col("n"))), F.lit(0)).alias("placed"),
+        F.sum(F.when(placed, F.col("total"))).alias("placed_amount"),
+    )
+    nothing = F.lit(0)
+    return accounts.select(
+        "account",
+        F.col("home.country").alias("home_country"),
+        "payments",
+        (F.col("payments") - F.col("placed")).alias("unplaced_payments"),
+        (F.col("placed") - F.coalesce("home.n", nothing)).alias("abroad_payments"),
+        F.coalesce(F.col("placed_amount") - F.col("home.total"), nothing).cast(MONEY_SUM).alias("abroad_amount"),
+    )

@@ -9,7 +9,8 @@ How it scales: keys are cut into blocks ``(group, major, minor >> block_bits)``.
 A block holds at most ``2**block_bits`` distinct keys, so the window that ranks
 keys inside a block is bounded no matter how skewed a file or partition is.
 Each block's key count is aggregated into a small table (one row per block),
-whose running sum gives every block its starting offset; that table is
+whose running sum gives every block its starting offset (over all files it is
+summed in ranges, see ``operators.running``); that table is
 merge-joined back to the rows without moving them again.  Rows with
 equal keys are copies of one record: one of them is kept.
 
@@ -24,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.operators.running import running_totals
+
 DEFAULT_BLOCK_BITS = 20
 
 
@@ -51,12 +54,15 @@ def number_in_order(
 
     # One row per block; the running sum of earlier blocks is its offset.
     block_sizes = ranked.groupBy(*block_keys).agg(F.max("_rank").alias("_size"))
-    earlier = Window.partitionBy(*group).orderBy(major, "_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = block_sizes.select(
-        *block_keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
-    )
+    if group:
+        earlier = Window.partitionBy(*group).orderBy(major, "_block").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        offset = F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+    else:
+        block_sizes = running_totals(block_sizes, [F.col(major), F.col("_block")], {"_up_to": F.col("_size")})
+        offset = F.col("_up_to") - F.col("_size")
+    offsets = block_sizes.select(*block_keys, offset.alias("_offset"))
 
     # The ranked rows are already hash-partitioned and sorted by the block
     # keys, so a merge join moves only the small offsets table and keeps the

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.categories import is_leisure, is_rental
 from cardledger.functions.dates import local_time
+from cardledger.operators.running import running_totals
 from cardledger.schema import (
     COMMISSION_RATE,
     HIGH_VALUE_LIMIT,
@@ -122,33 +123,15 @@ def rank_by_count(counts: DataFrame, keys: Sequence[str], *, count_col: str = "t
     """Adds ``position``: 1 for the largest count, ties by ``keys`` ascending.
 
     Positions restart for every value of ``within`` (e.g. a micro-batch), where
-    one window per value is bounded by that value's groups.  Over all groups, a
-    group's position is the number of groups with a larger count plus its rank
-    among the groups with the same count.  The first part comes from a table
-    with one row per distinct count (at most sqrt(2 * rows) of them); the
-    second from a window partitioned by the count itself, so no single task
-    ranks every group.
+    one window per value is bounded by that value's groups.  Over all groups they
+    are counted in ranges, so no single task ranks every group.
     """
-    within = list(within)
+    order = [F.col(count_col).desc(), *(F.col(k).asc_nulls_first() for k in keys)]
     if within:
-        # Per micro-batch: one window per batch is already bounded by the batch.
-        order = [F.col(count_col).desc(), *(F.col(k).asc_nulls_first() for k in keys)]
-        w = Window.partitionBy(*within).orderBy(*order)
-        return counts.withColumn("position", F.row_number().over(w).cast("int"))
-    levels = counts.groupBy(*within, count_col).agg(F.count(F.lit(1)).alias("_groups"))
-    larger_first = Window.partitionBy(*within).orderBy(F.col(count_col).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    levels = levels.select(
-        *within, count_col, F.coalesce(F.sum("_groups").over(larger_first), F.lit(0)).alias("_above")
-    )
-    ties = Window.partitionBy(*within, count_col).orderBy(*(F.col(k).asc_nulls_first() for k in keys))
-    ranked = counts.withColumn("_tie", F.row_number().over(ties))
-    return (
-        ranked.join(levels, on=[*within, count_col], how="inner")
-        .withColumn("position", (F.col("_above") + F.col("_tie")).cast("int"))
-        .drop("_above", "_tie")
-    )
+        position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return counts.withColumn("position", position.cast("int"))
+    ranked = running_totals(counts, order, {"position": F.lit(1)})
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def rank_cities_by_count(ledger: DataFrame) -> DataFrame:

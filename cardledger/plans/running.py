@@ -9,6 +9,7 @@ its own version: totals are neither lost nor counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
@@ -16,31 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators.customers import customer_changes, merge_customers
-from cardledger.operators.reports import city_payment_counts
-from cardledger.schema import COMMISSION_RATE, MONEY_SUM
+from cardledger.functions.dates import local_time
+from cardledger.operators.reports import city_payment_counts, commission
+from cardledger.schema import COMMISSION_RATE, HANDOVER, MONEY_SUM
 from cardledger.sinks.tables import VersionedTable, add_counts
 from cardledger.streaming.decode import accepted_messages
 from cardledger.streaming.state import commissions_from_sums, daily_city_counts
 
 
-class RunningTotals:
-    """A keyed table over a stream of topic messages, one version per trigger.
-
-    ``increments`` turns a micro-batch into rows of the table; ``merge`` puts them
-    into the current table (None at first).
-    """
+class TopicTables:
+    """Tables under ``root`` that a stream of topic messages keeps up to date."""
 
-    def __init__(self, spark: SparkSession, root: str, increments: Callable[[DataFrame], DataFrame],
-                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.root}/table")
-        self.increments = increments
-        self.merge = merge
 
     def handle(self, batch: DataFrame, trigger: int) -> None:
-        delta = self.increments(batch)
-        self.table.update(trigger + 1, lambda current: self.merge(current, delta))
+        """Takes in one micro-batch; the same trigger again must change nothing."""
+        raise NotImplementedError
+
+    def result(self) -> DataFrame:
+        raise NotImplementedError
 
     def start(self, messages: DataFrame, *, available_now: bool = True, processing_seconds: int = 5):
         writer = messages.writeStream.foreachBatch(self.handle).option(
@@ -58,6 +55,25 @@ class RunningTotals:
             raise RuntimeError(str(query.exception()))
         return self.result()
 
+
+class RunningTotals(TopicTables):
+    """A keyed table over a stream of topic messages, one version per trigger.
+
+    ``increments`` turns a micro-batch into rows of the table; ``merge`` puts them
+    into the current table (None at first).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, increments: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+        super().__init__(spark, root)
+        self.table = VersionedTable(spark, f"{self.root}/table")
+        self.increments = increments
+        self.merge = merge
+
+    def handle(self, batch: DataFrame, trigger: int) -> None:
+        delta = self.increments(batch)
+        self.table.update(trigger + 1, lambda current: self.merge(current, delta))
+
     def result(self) -> DataFrame:
         return self.table.read()
 
@@ -126,3 +142,57 @@ def serving_counts(view: RunningTotals) -> DataFrame:
     t = view.result()
     return t.select("city", "batch_count", "stream_count",
                     (F.col("batch_count") + F.col("stream_count")).alias("total_count"))
+
+
+class ServingLayer(TopicTables):
+    """Payments per city, per customer and city, and per card, from both layers.
+
+    Files count up to the ``handover`` time, the topic from then on, by payment
+    time; payments without a time come from the files.  Each view has a table for
+    the files' side, replaced by every load, and one for the topic's, which grows
+    with every micro-batch.
+    """
+
+    VIEWS = {"city": ["city"], "customer_city": ["name", "city"], "card": ["card"]}
+
+    def __init__(self, spark: SparkSession, root: str, handover: dt.datetime = HANDOVER):
+        super().__init__(spark, root)
+        self.handover = local_time(handover)
+        self.files = {view: VersionedTable(spark, f"{self.root}/{view}/files") for view in self.VIEWS}
+        self.topic = {view: self._topic_side(view) for view in self.VIEWS}
+
+    def _sums(self, payments: DataFrame, view: str) -> DataFrame:
+        amounts = F.sum("amount").cast(MONEY_SUM).alias("amount_sum")
+        return payments.groupBy(*self.VIEWS[view]).agg(F.count(F.lit(1)).alias("txn_count"), amounts)
+
+    def _topic_side(self, view: str) -> RunningTotals:
+        recent = lambda batch: accepted_messages(batch).filter(F.col("ts") >= self.handover)
+        merge = _sums(self.VIEWS[view], ["txn_count", "amount_sum"])
+        return RunningTotals(self.spark, f"{self.root}/{view}/topic", lambda batch: self._sums(recent(batch), view), merge)
+
+    def load_files(self, ledger: DataFrame, load: int) -> None:
+        """Puts the ledger's payments in the place of those of earlier loads; loads are numbered upwards."""
+        early = ledger.filter(F.col("ts").isNull() | (F.col("ts") < self.handover))
+        for view, table in self.files.items():
+            table.write(self._sums(early, view), load)
+
+    def handle(self, batch: DataFrame, trigger: int) -> None:
+        for side in self.topic.values():
+            side.handle(batch, trigger)
+
+    def view(self, name: str, rate: Decimal = COMMISSION_RATE) -> DataFrame:
+        """One view, both sides added up; a side that has no table yet adds nothing."""
+        keys, sides = self.VIEWS[name], [self.files[name], self.topic[name].table]
+        total = None
+        for side in sides:
+            if side.latest_version() is not None:
+                total = add_counts(total, side.read(), keys, ["txn_count", "amount_sum"])
+        if total is None:
+            raise FileNotFoundError(self.root)
+        column = lambda c: (F.col(c) if c in keys else F.lit(None).cast("string")).alias(c)
+        earned = commission(F.col("amount_sum"), rate) if name == "card" else F.lit(None).cast("double")
+        return total.select(F.lit(name).alias("view"), *map(column, ("name", "city", "card")), "txn_count", earned.alias("commission"))
+
+    def result(self) -> DataFrame:
+        city, customer_city, card = map(self.view, self.VIEWS)
+        return city.unionByName(customer_city).unionByName(card)

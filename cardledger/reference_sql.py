@@ -182,6 +182,12 @@ HIGH_VALUE_CUSTOMER_ACCOUNTS_SQL = (
     + "SELECT account, count(*) AS payments, max(amount) AS max_amount FROM ledger "
     + "WHERE account IS NOT NULL AND amount > 5000 GROUP BY account"
 )
+ACCOUNT_STATEMENTS_SQL = LEDGER_CTES_SQL + """
+SELECT account, row_number() OVER w AS entry, txn_id, ts, description, amount,
+       coalesce(sum(amount) OVER (w ROWS UNBOUNDED PRECEDING), 0)::DECIMAL(28,2) AS balance
+FROM ledger WHERE account IS NOT NULL
+WINDOW w AS (PARTITION BY account ORDER BY ts NULLS FIRST, txn_id)
+"""
 CITY_SPELLING_VARIANTS_SQL = (
     LEDGER_CTES_SQL
     + "SELECT city_key, city, txn_count FROM ("
@@ -315,6 +321,7 @@ ORACLE_SQL: dict[str, str] = {
     "leisure_spend_by_customer": LEISURE_SPEND_BY_CUSTOMER_SQL,
     "renter_customers": RENTER_CUSTOMERS_SQL,
     "high_value_customer_accounts": HIGH_VALUE_CUSTOMER_ACCOUNTS_SQL,
+    "account_statements": ACCOUNT_STATEMENTS_SQL,
     "city_spelling_variants": CITY_SPELLING_VARIANTS_SQL,
     "customer_dimension": CUSTOMER_DIMENSION_SQL,
     "resent_payment_lines": RESENT_PAYMENT_LINES_SQL,

@@ -25,6 +25,8 @@ RENTAL_DESCRIPTION = "leasing"
 # Default report parameters.
 HIGH_VALUE_LIMIT = Decimal("5000.00")
 RECENT_CUTOFF = dt.datetime(2009, 1, 20, 0, 0)
+#: From this payment time on, the serving layer counts the topic instead of the files.
+HANDOVER = dt.datetime(2009, 1, 21, 0, 0)
 RECENT_FROM = dt.datetime(2009, 1, 21, 0, 0)
 RECENT_UNTIL = dt.datetime(2009, 2, 1, 0, 0)
 COMMISSION_RATE = Decimal("0.02")
