@@ -74,8 +74,12 @@ class Segments:
 
 
 def with_company(segments: DataFrame) -> DataFrame:
-    """The segments whose anchor others have too, and how many have it (``times``)."""
-    several = segments.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
+    """The segments whose anchor others have too, and how many have it (``times``).
+
+    The numbers are written first: a join of two plain shuffles can split the rows of
+    a very frequent anchor over many tasks.
+    """
+    several = written(segments.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "shared-anchors")
     return segments.join(several, "anchor")
 
 
