@@ -9,6 +9,9 @@ import inspect
 import pytest
 
 from cardledger import jobs
+from cardledger.sources.tables import read_payment_messages
+from cardledger.streaming.decode import accepted_messages
+from cardledger.streaming.state import daily_city_counts
 from tests.conftest import tables
 
 # Jobs that write files or run a stream as part of building their result.
@@ -51,7 +54,6 @@ def test_payment_row_windows_are_partitioned(spark):
 
             df = check_records(record_ids(read_payment_lines(spark, tables("sf0.001"))))
         elif name == "stream_payment_ledger":
-            from cardledger.sources.tables import read_payment_messages
             from cardledger.streaming.decode import check_messages
 
             df = check_messages(read_payment_messages(spark, tables("sf0.001")))
@@ -66,7 +68,7 @@ def test_payment_row_windows_are_partitioned(spark):
 GROUPING_JOBS = [
     "city_payment_counts", "customer_city_payment_counts", "card_commissions", "customers_per_city",
     "customer_recent_activity", "leisure_spend_by_customer", "renter_customers", "high_value_customer_accounts",
-    "resent_payment_lines", "stream_city_counts", "stream_card_commissions", "stream_daily_city_counts",
+    "resent_payment_lines", "stream_city_counts", "stream_card_commissions", "spending_abroad",
     "stream_deduplicated_payments", "country_payment_totals", "reject_reasons_by_day", "late_reported_payments",
 ]
 
@@ -79,6 +81,12 @@ def test_aggregations_combine_map_side(spark, name):
     assert "partial_" in plan, name
 
 
+def test_daily_counts_combine_map_side_in_each_micro_batch(spark):
+    """The report reads a table that a stream keeps; the hot keys are in the stream's batches."""
+    batch = accepted_messages(read_payment_messages(spark, tables("sf0.001")))
+    assert "partial_" in plan_text(daily_city_counts(batch))
+
+
 def test_reports_read_only_the_ledger_partition(spark):
     text = plan_text(jobs.city_payment_counts(spark, tables("sf0.001")))
     scans = [line for line in text.splitlines() if "PartitionFilters" in line]
