@@ -155,12 +155,46 @@ def test_language_model(documents, texts, nothing):
     assert language_model.score_texts(nothing, nothing.doc_id > 0).count() == 0
 
 
-def test_byte_probabilities_add_up():
+def byte_probability(counts, context, byte):
+    """By the counts of bytes after each context, the longest context first."""
+    chances = [1 / 256] * 256
+    for length in range(len(context) + 1):
+        n = counts.get(context[len(context) - length :], {})
+        total, left = sum(n.values()), sum(c for s, c in enumerate(chances) if s not in n)
+        escape = len(n) / (total + len(n)) if n else 1
+        chances = [(1 - escape) * n[s] / total if s in n else escape * c / left for s, c in enumerate(chances)]
+    return chances[byte]
+
+
+@pytest.mark.parametrize("common", [1, 2_000_000])
+def test_rare_bytes_count_in_every_context(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON_PAIRS", common, raising=False)
+    pick = random.Random(5)
+    long = "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=400_000))
+    rows = [(1, long), (2, "żółw żuje zzz"), (3, "żółw"), (4, long[-40:]), (5, "zzz żaba Ω"), (6, None)]
+    counts = {}
+    for text in (long, rows[1][1]):
+        data = b"\n" * 4 + text.encode()
+        for i in range(4, len(data)):
+            for a in range(i - 4, i + 1):
+                after = counts.setdefault(data[a:i], {})
+                after[data[i]] = after.get(data[i], 0) + 1
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(made, made.doc_id <= 2).collect()}
+    for i, text in rows[1:]:
+        data = b"\n" * 4 + (text or "").encode()
+        plain = sum(np.log10(byte_probability(counts, data[k - 4 : k], data[k])) for k in range(4, len(data)))
+        assert found[i] == pytest.approx(plain, rel=1e-6), text
+
+
+def test_byte_probabilities_add_up(spark):
     pairs = Counter((b"\n\n\n\n" + b"abracadabra")[i : i + 5] for i in range(11))
-    keys = np.array([int.from_bytes(k, "little") for k in pairs], np.int64)
-    model = language_model.byte_model(keys, np.array(list(pairs.values())))
-    size = np.bincount(model.classes, minlength=model.table.shape[1])
-    assert np.allclose((10.0**model.table) @ size, 1, atol=1e-4)
+    after = {k[:4] for k in pairs} | {b"xabr", b"wxyz"}
+    rows = [(int.from_bytes(c + bytes([b]), "little"), pairs[c + bytes([b])]) for c in after for b in range(256)]
+    sums = Counter()
+    for r in language_model.byte_chances(spark.createDataFrame(rows, "key long, n long")).collect():
+        sums[r.key & 0xFFFFFFFF] += r.chance
+    assert len(sums) == len(after) and np.allclose(list(sums.values()), 1)
 
 
 def test_personal_data(spark):
