@@ -30,6 +30,18 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of a bank account number by the country code it begins with.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+LEAST_ACCOUNT = 12
 
 #: Score of a span by its pattern and check alone, and the words before it that add to it.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9}
@@ -69,6 +81,34 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _accounts(text: str, begin: int, end: int, listed: bool) -> Iterator[tuple[int, int]]:
+    while proposed := _IBAN.search(text, begin, end):
+        begin, found = proposed.start(), proposed[0]
+        after = begin + 1
+        while (found[:2] in ACCOUNT_LENGTHS) == listed and len(account := found.replace(" ", "")) >= LEAST_ACCOUNT:
+            if len(account) == ACCOUNT_LENGTHS.get(account[:2], len(account)) and mod_97(account):
+                after = begin + len(found)
+                yield begin, after
+                break
+            found = found.rpartition(" ")[0]
+        begin = after
+
+
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers, each as long as its country has them.
+
+    Words in capitals and numbers after an account look like more of its groups, and
+    those before it like its beginning, so all ends and beginnings are tried.  Between
+    the accounts of listed countries, those of others have the longest end that passes.
+    """
+    done = 0
+    for start, end in [*_accounts(text, 0, len(text), True), (len(text), len(text))]:
+        yield from _accounts(text, done, start, False)
+        if start < end:
+            yield start, end
+        done = end
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -79,7 +119,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() >= 13 and 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
-    found += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod_97(m[0].replace(" ", ""))]
+    found += [("iban", a, b) for a, b in accounts(text)]
     near = lambda kind, start: bool(CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start))
     return [(kind, a, b, min(1.0, SCORES[kind] + CONTEXT_SCORE * near(kind, a))) for kind, a, b in found]
 

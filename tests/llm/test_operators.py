@@ -206,6 +206,18 @@ def test_personal_data(spark):
     assert masked == {1: ("Mail [EMAIL] or x@y, host [IP] not 300.1.1.1, card [CARD], call [PHONE], [IBAN]", 3), 2: (None, 4)}
 
 
+def test_account_numbers_between_capitals():
+    # Example numbers made up for documentation, not real accounts.
+    accounts = ["BE68 5390 0754 7034", "BE68539007547034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    for before in ("", "IBAN ", "AB12 ", "REF 2024 "):
+        for after in ("", " BIC", " 12", " BANK CODE", " BIC KREDBEBB", ", BIC", " " + accounts[2]):
+            for account in accounts:
+                found = [(a, b) for kind, a, b, _ in personal_data.find_spans(before + account + after) if kind == "iban"]
+                assert found[0] == (len(before), len(before + account)) and len(found) == 1 + (accounts[2] in after), before + account + after
+    assert personal_data.mask_text("to BE68 5390 0754 7034 BIC", 0.5) == "to [IBAN] BIC"
+    assert personal_data.mask_text("to BE68 5390 0754 7035 BIC", 0.5) == "to BE68 5390 0754 7035 BIC"
+
+
 def test_text_trees(spark, texts):
     rows = [(i, t, t if i % 2 else (t or "") + "\nmore") for i, t in texts.items()]
     found = text_trees.fingerprint_versions(spark.createDataFrame(rows, "doc_id long, text string, other string"), ["other"]).collect()
