@@ -8,8 +8,10 @@ ordered by rarity in the documents; an exact occurrence must hold all of them, s
 the rarest alone (a prefix of length one) finds every candidate.  The word's place
 in the window gives the only place where the window can begin, which must leave
 room for the window's length in the document, and there the words are compared.
-All of this is one scan of the documents against a table of windows; the table is
-broadcast if it has at most ``BROADCAST_WINDOWS`` rows, and shuffled otherwise.
+All of this is one scan of the documents against a table of windows, which is
+broadcast if it has at most ``BROADCAST_WINDOWS`` rows.  Otherwise both sides are
+shuffled; each word of a document then takes along only the words around it that a
+window can reach.
 
 Null and empty texts have no words; items without words have no windows.  Without
 documents the result is empty, without items no document is hit.  Items of equal
@@ -57,14 +59,25 @@ def find_windows(documents: DataFrame, items: DataFrame, window_words: int = 10)
     # Outer generators: the lists are never empty, and no filter splits the text once more.
     # A window with a word that no document has occurs nowhere.
     keys = windows.join(rarest, "window").where("known = size(window)").select(F.col("rarest.word").alias("key"), F.col("rarest.place").alias("place"), "window", "item_ids")
-    # The empty word that ends every document gives it a row of its own.
-    end = documents.sparkSession.range(1).select(F.lit("").alias("key"), F.lit(0).alias("place"), F.array().cast("array<string>").alias("window"), F.array().cast("array<string>").alias("item_ids"))
-
+    n = F.size("words") - 1
+    n_words = n - (F.col("words")[0] == "").cast("int") * (n > 0).cast("int")
     each = words.select("doc_id", "words", F.posexplode_outer("words").alias("position", "word"))
-    begin, length, n = F.col("position") - F.col("place"), F.size("window"), F.size("words") - 1
-    occurs = F.when(F.col("key") == "", F.col("position") == n).otherwise((begin >= 0) & (begin + length <= n) & (F.slice("words", F.greatest(begin, F.lit(0)) + 1, length) == F.col("window")))
-    found = each.join(small(keys.unionByName(end)), (F.col("word") == F.col("key")) & occurs)
-    found = found.select("doc_id", F.when(F.col("key") == "", n - (F.col("words")[0] == "").cast("int") * (n > 0).cast("int")).alias("n_words"), F.when(F.col("key") != "", F.struct(begin.alias("begin"), (begin + length).alias("end"))).alias("span"), "item_ids")
+    begin, length = F.col("position") - F.col("place"), F.size("window")
+    span = F.struct(begin.alias("begin"), (begin + length).alias("end"))
+    if bounded:
+        # The empty word that ends every document gives it a row of its own.
+        end = documents.sparkSession.range(1).select(F.lit("").alias("key"), F.lit(0).alias("place"), F.array().cast("array<string>").alias("window"), F.array().cast("array<string>").alias("item_ids"))
+        occurs = F.when(F.col("key") == "", F.col("position") == n).otherwise((begin >= 0) & (begin + length <= n) & (F.slice("words", F.greatest(begin, F.lit(0)) + 1, length) == F.col("window")))
+        found = each.join(F.broadcast(keys.unionByName(end)), (F.col("word") == F.col("key")) & occurs)
+        found = found.select("doc_id", F.when(F.col("key") == "", n_words).alias("n_words"), F.when(F.col("key") != "", span).alias("span"), "item_ids")
+    else:
+        reach = window_words - 1
+        around = F.slice("words", F.greatest(F.col("position") - reach, F.lit(0)) + 1, 2 * reach + 1)
+        each = each.where("word != ''").select("doc_id", "position", "word", around.alias("around"))
+        first = F.least("position", F.lit(reach)) - F.col("place")  # where the window begins in the words around
+        occurs = (begin >= 0) & (F.slice("around", F.greatest(first, F.lit(0)) + 1, length) == F.col("window"))
+        found = each.join(keys, (F.col("word") == F.col("key")) & occurs).select("doc_id", F.lit(None).cast("int").alias("n_words"), span.alias("span"), "item_ids")
+        found = found.unionByName(words.select("doc_id", n_words.alias("n_words")), allowMissingColumns=True)
     grouped = found.groupBy("doc_id").agg(F.max("n_words").cast("long").alias("n_words"), F.array_sort(F.collect_set("span")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"))
     start = F.struct(F.lit(0).alias("hit"), F.lit(0).alias("reach"))
     union = F.aggregate("spans", start, lambda s, x: F.struct((s["hit"] + F.greatest(x["end"] - F.greatest(x["begin"], s["reach"]), F.lit(0))).alias("hit"), F.greatest(s["reach"], x["end"]).alias("reach")))

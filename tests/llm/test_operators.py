@@ -91,6 +91,23 @@ def test_benchmark_windows(spark, documents, texts, nothing):
     assert {r.n_hit for r in decontamination.find_windows(documents, items.limit(0)).collect()} == {0}
 
 
+def test_many_benchmark_windows(spark, documents, texts, monkeypatch):
+    items = spark.createDataFrame([(i, " ".join(plain_words(t)[a : a + n])) for i, (t, a, n) in enumerate([(texts[7], 0, 30), (texts[7], 3980, 40), (texts[10], 15, 12), (texts[3], 0, 1), (texts[6], 3, 4)])], "item_id int, text string")
+    few = sorted(decontamination.find_windows(documents, items).collect())
+    assert sum(r.n_hit > 0 for r in few) > 5
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        many = decontamination.find_windows(documents, items)
+        plan = many._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert any("word#" in columns for columns in shuffled) and not any("words#" in columns for columns in shuffled)
+        assert sorted(many.collect()) == few
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_license_notices(spark):
     texts = [None, "Licensed under CC BY-NC 4.0.", "x under the Apache License, Version 2.0", "All rights reserved. All rights reserved", "the license of the"]
     found = license_scan.license_summary(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
