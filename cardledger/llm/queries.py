@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, language_model, license_scan, packing, passages, personal_data, quality, simhash
+from cardledger.llm import decontamination, language_model, license_scan, packing, passages, personal_data, quality, simhash, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents' tokens in sequences of 4096: one row per piece of a document."""
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of each document, and whether its label was held out from the model."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").where(~in_fold(3, 1)).selectExpr("doc_id", "toxic as label")
+    scored = toxicity.score_toxicity(documents, toxicity.train(documents, labels))
+    score = F.col("toxicity")
+    return scored.select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
