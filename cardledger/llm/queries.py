@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, language_model, license_scan, packing, passages, personal_data, quality, simhash, toxicity
+from cardledger.llm import decontamination, language_model, license_scan, packing, passages, personal_data, quality, simhash, toxicity, turn_repair
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(documents, toxicity.train(documents, labels))
     score = F.col("toxicity")
     return scored.select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation, with a hash of what it leaves (none: of the empty text)."""
+    found = turn_repair.repair_conversations(conversations)
+    hashes = turn_repair.conversation_hashes(found.turns).withColumnRenamed("conv_id", "whose")
+    summary = found.summary.join(hashes, F.col("conv_id").eqNullSafe(F.col("whose")), "left").drop("whose")
+    return summary.withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("sha256")
