@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, language_model, license_scan, packing, passages, personal_data, quality, simhash, toxicity, turn_repair
+from cardledger.llm import decontamination, language_model, license_scan, packing, passages, personal_data, quality, simhash, token_alignment, toxicity, turn_repair
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,9 @@ def repaired_conversations(conversations: DataFrame) -> DataFrame:
     hashes = turn_repair.conversation_hashes(found.turns).withColumnRenamed("conv_id", "whose")
     summary = found.summary.join(hashes, F.col("conv_id").eqNullSafe(F.col("whose")), "left").drop("whose")
     return summary.withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("sha256")
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of one of word pieces align in each document."""
+    documents = table(spark, tables_dir, "documents")
+    return token_alignment.score_alignments(documents, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
