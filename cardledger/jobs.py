@@ -26,6 +26,7 @@ from cardledger.operators.ingest import (
 )
 from cardledger.plans.batch import load_intake, read_ledger, read_rejects, read_sourced_ledger, run_batch_layer
 from cardledger.plans import running
+from cardledger.plans.alerts import DailyLimitAlerts, PaymentsOnce
 from cardledger.sources.tables import (
     read_country_shapes,
     read_payment_lines,
@@ -391,8 +392,17 @@ def stream_running_commissions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_deduplicated_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ledger rows without producer re-sends (first copy of each value)."""
-    return sstate.deduplicated_payments(checked_messages_of(spark, tables_dir))
+    """Runs the topic as a stream that keeps each value's first copy, and gives those copies' ledger rows."""
+    once = PaymentsOnce(spark, new_work_path(spark, "payments-once"))
+    kept = once.run_to_end(stream_payment_messages(spark, tables_dir)).select("partition", "offset")
+    rows = stream_ledger_of(spark, tables_dir).join(kept, ["partition", "offset"], "left_semi")
+    return rows.select("batch_start", "txn_id", "partition", "offset", "account", "amount")
+
+
+def stream_daily_limit_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the topic as a stream; the payment that takes an account's total of a day above 5000."""
+    alerts = DailyLimitAlerts(spark, new_work_path(spark, "daily-limit-alerts"), topic="daily-limit-alerts")
+    return alerts.run_to_end(stream_payment_messages(spark, tables_dir))
 
 
 def stream_daily_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

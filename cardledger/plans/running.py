@@ -39,8 +39,9 @@ class TopicTables:
     def result(self) -> DataFrame:
         raise NotImplementedError
 
-    def start(self, messages: DataFrame, *, available_now: bool = True, processing_seconds: int = 5):
-        writer = messages.writeStream.foreachBatch(self.handle).option(
+    def start(self, messages: DataFrame, *, available_now: bool = True, processing_seconds: int = 5,
+              output_mode: str = "append"):
+        writer = messages.writeStream.outputMode(output_mode).foreachBatch(self.handle).option(
             "checkpointLocation", f"{self.root}/checkpoint"
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -117,16 +117,27 @@ def deduplicated_payments(checked: DataFrame) -> DataFrame:
     return first.select("_first.*")
 
 
-def deduplicated_messages_stream(messages: DataFrame, resend_window: str = "1 hour") -> DataFrame:
-    """Streaming form: drop a value seen within ``resend_window`` of its first copy.
+def first_copies_stream(messages: DataFrame) -> DataFrame:
+    """Streaming form (update mode): each micro-batch gives the values whose kept copy it changes.
 
-    Producers re-send within minutes; the watermark bounds the de-duplication
-    state to that window instead of every value ever seen.
+    Columns: ``digest`` of the value, ``place`` (timestamp, partition, offset) of its
+    earliest copy so far, that copy's ``account``, ``day`` and ``amount``, and
+    ``replaces``, which says that an earlier copy than the one kept before came late.
+    The state is one small row per distinct value, held without a time limit.
+
+    ``current_timestamp()`` is one fixed moment for each micro-batch, also when the batch
+    is replayed.  So it marks the copies that a micro-batch has brought.
     """
-    return (
-        accepted_messages(messages)
-        .withWatermark("timestamp", resend_window)
-        .dropDuplicatesWithinWatermark(["value"])
+    payment = accepted_messages(messages)
+    place = F.struct("timestamp", "partition", "offset").alias("place")
+    read_at = F.current_timestamp().alias("read_at")
+    copy = F.struct(place, "account", payment_day(F.col("ts")).alias("day"), "amount", read_at)
+    copies = payment.select(F.unhex(F.sha2("value", 256)).alias("digest"), copy.alias("copy"))
+    kept = copies.groupBy("digest").agg(F.min("copy").alias("first"), F.min("copy.read_at").alias("first_read"))
+    changed = kept.filter(F.col("first.read_at") == F.current_timestamp())
+    return changed.select(
+        "digest", "first.place", "first.account", "first.day", "first.amount",
+        (F.col("first_read") < F.current_timestamp()).alias("replaces"),
     )
 
 

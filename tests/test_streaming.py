@@ -222,24 +222,6 @@ def test_streaming_forms_match_table_forms(spark, staged_files, workdir):
     assert rows_of_spark(daily) == rows_of_spark(state.daily_city_counts(ledger))
 
 
-def test_streaming_dedup_drops_resends(spark, staged_files, workdir):
-    files = staged_files
-    src = f"{workdir}/src"
-    os.makedirs(src)
-    for f in files:
-        shutil.copy2(f, src)
-    q = (
-        state.deduplicated_messages_stream(_stream(spark, src), "1 hour")
-        .writeStream.format("memory").queryName("dedup").outputMode("append")
-        .option("checkpointLocation", f"{workdir}/ck_dedup").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    streamed = spark.table("dedup")
-    exact = state.deduplicated_payments(jobs.checked_messages_of(spark, tables("sf0.001")))
-    assert streamed.count() == exact.count()
-    assert streamed.select("value").distinct().count() == streamed.count()
-
-
 def test_watermarked_counts_never_exceed_event_time_counts(spark):
     checked = jobs.checked_messages_of(spark, tables("sf0.001"))
     kept = state.watermarked_city_counts(checked)
