@@ -20,11 +20,15 @@ from cardledger.operators.customers import customer_changes, merge_customers
 from cardledger.functions.dates import local_time
 from cardledger.operators.reports import city_payment_counts, commission
 from cardledger.schema import COMMISSION_RATE, HANDOVER, MONEY_SUM
-from cardledger.sinks.tables import VersionedTable, add_counts
+from cardledger.sinks.tables import PartedTable, VersionedTable, add_counts
 from cardledger.streaming.decode import accepted_messages
 from cardledger.streaming.state import commissions_from_sums, daily_city_counts
 
 
+#: Versions of a table that its writer leaves, for readers that still use an older one.
+KEPT_VERSIONS = 10
+
+
 class TopicTables:
     """Tables under ``root`` that a stream of topic messages keeps up to date."""
 
@@ -61,19 +65,24 @@ class RunningTotals(TopicTables):
     """A keyed table over a stream of topic messages, one version per trigger.
 
     ``increments`` turns a micro-batch into rows of the table; ``merge`` puts them
-    into the current table (None at first).
+    into the current table (None at first).  With ``keys``, the table is split by them
+    into ``parts``, and a micro-batch rewrites only the parts of its own keys.
     """
 
     def __init__(self, spark: SparkSession, root: str, increments: Callable[[DataFrame], DataFrame],
-                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame], keys: Sequence[str] = (), parts: int = 16):
         super().__init__(spark, root)
-        self.table = VersionedTable(spark, f"{self.root}/table")
+        path = f"{self.root}/table"
+        self.table = PartedTable(spark, path, keys, parts, keep=KEPT_VERSIONS) if keys else VersionedTable(spark, path, keep=KEPT_VERSIONS)
         self.increments = increments
         self.merge = merge
 
     def handle(self, batch: DataFrame, trigger: int) -> None:
         delta = self.increments(batch)
-        self.table.update(trigger + 1, lambda current: self.merge(current, delta))
+        if isinstance(self.table, PartedTable):
+            self.table.update(trigger + 1, delta, self.merge)
+        else:
+            self.table.update(trigger + 1, lambda current: self.merge(current, delta))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -108,13 +117,15 @@ def running_daily_city_counts(spark: SparkSession, root: str) -> RunningTotals:
     )
 
 
-def running_customers(spark: SparkSession, root: str) -> RunningTotals:
+def running_customers(spark: SparkSession, root: str, parts: int = 16) -> RunningTotals:
     """Customer changes per account (read them with ``customers.current_customers``).
 
-    Payments of equal time are ordered by batch, then by their place in the topic.
+    Payments of equal time are ordered by batch, then by their place in the topic.  A
+    micro-batch rewrites only those of the table's ``parts`` that hold its accounts.
     """
     ties = ("batch_start", "partition", "offset")
-    return RunningTotals(spark, root, lambda batch: customer_changes(accepted_messages(batch), ties), merge_customers)
+    changes = lambda batch: customer_changes(accepted_messages(batch), ties)
+    return RunningTotals(spark, root, changes, merge_customers, keys=["account"], parts=parts)
 
 
 def running_commissions(totals: RunningTotals, rate: Decimal = COMMISSION_RATE) -> DataFrame:
@@ -167,9 +178,10 @@ class ServingLayer(TopicTables):
         return payments.groupBy(*self.VIEWS[view]).agg(F.count(F.lit(1)).alias("txn_count"), amounts)
 
     def _topic_side(self, view: str) -> RunningTotals:
-        recent = lambda batch: accepted_messages(batch).filter(F.col("ts") >= self.handover)
-        merge = _sums(self.VIEWS[view], ["txn_count", "amount_sum"])
-        return RunningTotals(self.spark, f"{self.root}/{view}/topic", lambda batch: self._sums(recent(batch), view), merge)
+        keys = self.VIEWS[view]
+        split_by = keys if view == "customer_city" else ()  # the one view that grows with the customers
+        merge = _sums(keys, ["txn_count", "amount_sum"])
+        return RunningTotals(self.spark, f"{self.root}/{view}/topic", lambda payments: self._sums(payments, view), merge, split_by)
 
     def load_files(self, ledger: DataFrame, load: int) -> None:
         """Puts the ledger's payments in the place of those of earlier loads; loads are numbered upwards."""
@@ -178,8 +190,12 @@ class ServingLayer(TopicTables):
             table.write(self._sums(early, view), load)
 
     def handle(self, batch: DataFrame, trigger: int) -> None:
-        for side in self.topic.values():
-            side.handle(batch, trigger)
+        payments = accepted_messages(batch).filter(F.col("ts") >= self.handover).select("name", "city", "card", "amount").persist()
+        try:
+            for side in self.topic.values():
+                side.handle(payments, trigger)
+        finally:
+            payments.unpersist()
 
     def view(self, name: str, rate: Decimal = COMMISSION_RATE) -> DataFrame:
         """One view, both sides added up; a side that has no table yet adds nothing."""

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from cardledger.sinks.tables import VersionedTable, add_counts, replace_rows
+import os
+
+import pytest
+
+from cardledger.sinks.tables import PartedTable, VersionedTable, add_counts, replace_rows
 from tests.compare import rows_of_spark
 
 
@@ -44,3 +48,40 @@ def test_replace_rows_matches_null_keys(spark):
     updates = spark.createDataFrame([(None, 5)], ddl)
     merged = replace_rows(current, updates, ["city"])
     assert rows_of_spark(merged) == rows_of_spark(spark.createDataFrame([("Lima", 1), (None, 5)], ddl))
+
+
+def _added(current, changes):
+    return add_counts(current, changes, ["city"], ["n"])
+
+
+def test_parted_table_rewrites_only_the_parts_it_touches(spark, workdir):
+    table = PartedTable(spark, f"{workdir}/parted", ["city"], parts=8)
+    ddl = "city string, n bigint"
+    names = [None, *(f"city {i}" for i in range(40))]
+    assert len(table.update(0, spark.createDataFrame([(c, 1) for c in names], ddl), _added)) == 8
+    for _ in range(2):  # the second time as a replay
+        assert len(table.update(1, spark.createDataFrame([(None, 5)], ddl), _added)) == 1
+        assert sorted(table.written_by()) == [0] * 7 + [1]
+        assert {r.city: r.n for r in table.read().collect()} == {c: 1 if c else 6 for c in names}
+    assert table.update(2, spark.createDataFrame([], ddl), _added) == []
+    assert table.read().count() == len(names)
+    with pytest.raises(ValueError):
+        PartedTable(spark, f"{workdir}/parted", ["city"], parts=4).read()
+
+
+def test_storage_stops_growing(spark, workdir):
+    ddl = "city string, n bigint"
+    rows = spark.createDataFrame([(f"city {i}", 1) for i in range(20)], ddl)
+    parted, whole = PartedTable(spark, f"{workdir}/parted", ["city"], parts=2, keep=2), VersionedTable(spark, f"{workdir}/whole", keep=2)
+    other = VersionedTable(spark, f"{workdir}/whole", keep=2)
+    other.write(rows, 0)
+    files = []
+    for version in range(1, 9):
+        parted.update(version, rows, _added)
+        whole.update(version, lambda current: _added(current, rows))
+        files.append(sum(f.endswith(".parquet") for _, _, names in os.walk(workdir) for f in names))
+    assert files[4:] == [files[4]] * 4
+    assert whole.versions() == [0, 7, 8]  # version 0 belongs to another writer
+    parted.update(8, rows, _added)  # replayed
+    assert {r.n for r in parted.read().collect()} == {8}
+    assert {r.n for r in whole.read().collect()} == {9}
