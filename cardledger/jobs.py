@@ -27,6 +27,7 @@ from cardledger.operators.ingest import (
 from cardledger.plans.batch import load_intake, read_ledger, read_rejects, read_sourced_ledger, run_batch_layer
 from cardledger.plans import running
 from cardledger.plans.alerts import DailyLimitAlerts, PaymentsOnce
+from cardledger.plans.speed import TopicLedger
 from cardledger.sources.tables import (
     read_country_shapes,
     read_payment_lines,
@@ -318,14 +319,20 @@ def spending_abroad(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ speed layer
 
 
+def _topic_run(spark: SparkSession, tables_dir: str) -> TopicLedger:
+    """The ledger that a streaming run over the folder's topic has written."""
+    run = lambda path: TopicLedger(spark, path).run_to_end(stream_payment_messages(spark, tables_dir))
+    return TopicLedger(spark, _materialized(spark, tables_dir, "payment_messages", "topic-ledger", run))
+
+
 def stream_payment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The speed layer's ledger: decoded messages numbered per 5-second batch."""
-    return stream_ledger_of(spark, tables_dir)
+    """Runs the topic as a stream into the speed layer's ledger: messages numbered per 5-second batch."""
+    return sdecode.stream_ledger(_topic_run(spark, tables_dir).checked())
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that could not become stream ledger rows, with the reason."""
-    return sdecode.stream_rejects(checked_messages_of(spark, tables_dir))
+    """Runs the topic as a stream; messages that could not become ledger rows, with the reason."""
+    return sdecode.stream_rejects(_topic_run(spark, tables_dir).checked())
 
 
 def stream_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

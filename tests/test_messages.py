@@ -104,6 +104,48 @@ def test_speed_layer_emits_a_window_again_when_messages_come_late(spark, workdir
     assert spark.read.text(f"{workdir}/speed/topics/leisure").count() > 0
 
 
+def _at(seconds, offset):
+    # A made-up payment, some seconds into the topic.
+    return (None, RECORD_A, "card-payments", 0, offset, T0 + dt.timedelta(seconds=seconds), 0)
+
+
+def test_late_messages_read_only_their_own_minutes(spark, workdir, monkeypatch):
+    from cardledger.plans.speed import TopicLedger
+
+    layer = TopicLedger(spark, f"{workdir}/ledger", lateness_seconds=0)
+    read, staged_rows = [], layer._staged_rows
+    monkeypatch.setattr(layer, "_staged_rows", lambda folders: read.append(folders) or staged_rows(folders))
+    layer.handle(spark.createDataFrame([_at(60 * m, m) for m in range(60)], MESSAGES_SCHEMA), 0)
+    read.clear()
+    layer.handle(spark.createDataFrame([_at(60 * 7 + 1, 100)], MESSAGES_SCHEMA), 1)
+    slot = int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) // 300 + 1
+    assert [f for folders in read for f in folders if "trigger" not in f] == [f"width=300/slot={slot}"]
+    layer.flush()
+    found = {(r.batch_start, r.txn_id): r.offset for r in layer.checked().collect()}
+    assert len(found) == 61
+    late = T0.replace(tzinfo=None) + dt.timedelta(seconds=60 * 7)
+    assert [found[late, 1], found[late, 2]] == [7, 100]
+
+
+def test_staged_messages_go_after_their_time(spark, workdir):
+    import os
+
+    from cardledger.plans.speed import TopicLedger
+
+    layer = TopicLedger(spark, f"{workdir}/ledger", lateness_seconds=0, keep_staged_seconds=600)
+    staged = []
+    for trigger in range(7):
+        rows = [_at(300 * trigger + s, 10 * trigger + s) for s in (1, 9)]
+        if trigger == 5:
+            rows.append(_at(2, 999))  # half an hour late: too late for its window
+        layer.handle(spark.createDataFrame(rows, MESSAGES_SCHEMA), trigger)
+        staged.append(sum(f.endswith(".parquet") for _, _, names in os.walk(layer.staged) for f in names))
+    assert max(staged[4:]) == staged[4]
+    layer.flush()
+    assert layer.checked().count() == 14
+    assert [r.offset for r in spark.read.parquet(f"{workdir}/ledger/too_late").collect()] == [999]
+
+
 def test_speed_layer_refuses_unknown_outputs(spark, workdir):
     from cardledger.plans.speed import SpeedLayer
 
