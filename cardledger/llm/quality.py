@@ -26,6 +26,8 @@ from cardledger.llm.words import NOT_SPACE, Words, slices, split_words
 BUCKETS, RANK = 4096, 4
 #: Labelled texts the model is fitted on at most, taken in order of a hash of their ids.
 SAMPLE = 8_000
+#: Bytes a word from which longer words make no more difference to a text's mean.
+LONG_WORDS = 1000
 #: Texts turned into features at once.
 ROWS = 512
 
@@ -57,7 +59,7 @@ def features(words: Words, hashes: np.ndarray, a: int, b: int) -> np.ndarray:
     size = np.diff(words.text_starts[a : b + 1])
     shares = [np.add.reduceat(kind[data], starts, dtype=np.int64) / size for kind in _CLASSES]
     n = np.maximum(counts, 1)
-    structure = [*shares, np.log1p(counts) / 10, (size / n) / 20, distinct / np.minimum(n, BUCKETS), most / n, np.bincount(rows, again, b - a) / n]
+    structure = [*shares, np.log1p(counts) / 10, np.minimum(size / n, LONG_WORDS) / 20, distinct / np.minimum(n, BUCKETS), most / n, np.bincount(rows, again, b - a) / n]
     bags = np.sqrt(bags, dtype=np.float32)
     bags /= np.maximum(np.linalg.norm(bags, axis=1, keepdims=True), 1e-6)
     return np.column_stack([bags, *structure]).astype(np.float32)
