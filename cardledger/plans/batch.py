@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import reports
 from cardledger.operators.ingest import REJECT_COLUMNS, check_records, record_ids
-from cardledger.schema import HEADER_TEXT, LEDGER_COLUMNS
+from cardledger.schema import HEADER_TEXT, INTAKE_SCHEMA, LEDGER_COLUMNS
 from cardledger.sinks.files import write_csv, write_json, write_parquet
 from cardledger.sinks.tables import VersionedTable
 
@@ -57,7 +57,7 @@ def _record_loaded_files(spark: SparkSession, intake_path: str, *, just_loaded:
     if not _path_exists(spark, intake_path):
         return last
     newer = (
-        spark.read.parquet(intake_path)
+        _read_intake(spark, intake_path)
         .filter(F.col("txn_id") > F.lit(last))
         .groupBy("file_name")
         .agg(F.max("txn_id").alias("last_txn_id"))
@@ -104,15 +104,22 @@ def load_intake(spark: SparkSession, lines: DataFrame, intake_path: str, header:
     return rows
 
 
+def _read_intake(spark: SparkSession, intake_path: str) -> DataFrame:
+    """The intake table; the schema is given, as a delivery without any record leaves no file to take it from."""
+    if not _path_exists(spark, intake_path):
+        raise FileNotFoundError(intake_path)
+    return spark.read.schema(INTAKE_SCHEMA).parquet(intake_path)
+
+
 def read_ledger(spark: SparkSession, intake_path: str) -> DataFrame:
     """The typed ledger of an intake table."""
-    return spark.read.parquet(intake_path).filter(F.col("outcome") == ACCEPTED).select(*LEDGER_COLUMNS)
+    return _read_intake(spark, intake_path).filter(F.col("outcome") == ACCEPTED).select(*LEDGER_COLUMNS)
 
 
 def read_sourced_ledger(spark: SparkSession, intake_path: str) -> DataFrame:
     """The ledger with the delivered file and line each row came from."""
     return (
-        spark.read.parquet(intake_path)
+        _read_intake(spark, intake_path)
         .filter(F.col("outcome") == ACCEPTED)
         .select(*LEDGER_COLUMNS, "file_name", "line_no")
     )
@@ -120,7 +127,7 @@ def read_sourced_ledger(spark: SparkSession, intake_path: str) -> DataFrame:
 
 def read_rejects(spark: SparkSession, intake_path: str) -> DataFrame:
     """The quarantined lines of an intake table with their reason."""
-    return spark.read.parquet(intake_path).filter(F.col("outcome") == REJECTED).select(*REJECT_COLUMNS)
+    return _read_intake(spark, intake_path).filter(F.col("outcome") == REJECTED).select(*REJECT_COLUMNS)
 
 
 # Report name -> (query over the ledger, writer).  Task 1 and 4 go to CSV,

@@ -101,3 +101,15 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("description", T.StringType(), True),
     ]
 )
+
+#: The written intake: ledger columns, where each row comes from, and whether it was accepted.
+INTAKE_SCHEMA = T.StructType(
+    [
+        *LEDGER_SCHEMA.fields,
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("line", T.StringType(), True),
+        T.StructField("reason", T.StringType(), True),
+        T.StructField("outcome", T.StringType(), True),
+    ]
+)

@@ -17,11 +17,13 @@ versions that it has written itself; those of earlier runs are left alone.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class VersionedTable:
@@ -152,9 +154,13 @@ class PartedTable:
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        rows = self._rows(self.written_by(), range(self.parts))
-        if rows is None:
+        version = self.latest_version()
+        if version is None:
             raise FileNotFoundError(self.path)
+        rows = self._rows(self.written_by(version), range(self.parts))
+        if rows is None:
+            schema = T.StructType.fromJson(json.loads(self._pieces.read(version).first().schema))
+            return self.spark.createDataFrame([], schema)
         return rows
 
     def update(self, version: int, changes: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[int]:
@@ -170,13 +176,13 @@ class PartedTable:
         changes = changes.persist()
         try:
             touched = sorted(r[0] for r in changes.select(part).distinct().collect())
+            merged = merge(self._rows(held, touched), changes)
             if touched:
-                merged = merge(self._rows(held, touched), changes).withColumn("part", part)
-                merged.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/data/version={version}")
+                merged.withColumn("part", part).hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/data/version={version}")
         finally:
             changes.unpersist()
         now = [version if p in touched else v for p, v in enumerate(held)]
-        self._pieces.write(self.spark.createDataFrame([(now,)], "versions array<bigint>"), version)
+        self._pieces.write(self.spark.createDataFrame([(now, merged.schema.json())], "versions array<bigint>, schema string"), version)
         self._forget(version, [self._piece(held[p], p) for p in touched if held[p] is not None])
         return touched
 
