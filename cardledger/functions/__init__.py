@@ -3,7 +3,7 @@
 from cardledger.functions.categories import categorize, is_leisure, is_rental
 from cardledger.functions.dates import parse_payment_date
 from cardledger.functions.fields import decoded_fields, split_fields, unquote_field
-from cardledger.functions.geometry import in_ring, in_shape, ring_bounds
+from cardledger.functions.geometry import in_shape, ring_bounds, ring_edges
 from cardledger.functions.values import (
     amount_is_invalid,
     coordinate_is_invalid,
@@ -16,7 +16,6 @@ __all__ = [
     "categorize",
     "coordinate_is_invalid",
     "decoded_fields",
-    "in_ring",
     "in_shape",
     "is_leisure",
     "is_rental",
@@ -24,6 +23,7 @@ __all__ = [
     "parse_coordinate",
     "parse_payment_date",
     "ring_bounds",
+    "ring_edges",
     "split_fields",
     "unquote_field",
 ]

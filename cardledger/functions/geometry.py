@@ -20,21 +20,26 @@ def _edge_crosses(a: Column, b: Column, x: Column, y: Column) -> Column:
     return F.when(straddles, x < x_at_y).otherwise(F.lit(False))
 
 
-def in_ring(ring: Column, x: Column, y: Column) -> Column:
-    """Even-odd containment of (x=lon, y=lat) in one closed ring."""
-    n = F.size(ring)
-    starts = F.slice(ring, 1, n - 1)
-    ends = F.slice(ring, 2, n - 1)
-    crossings = F.zip_with(starts, ends, lambda a, b: _edge_crosses(a, b, x, y))
-    return F.aggregate(crossings, F.lit(False), lambda acc, c: acc != c)
-
-
-def in_shape(rings: Column, x: Column, y: Column) -> Column:
-    """Inside the outer ring and outside every hole; NULL coordinates -> false."""
-    outer = in_ring(F.get(rings, 0), x, y)
-    holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(1)))
-    in_hole = F.exists(holes, lambda r: in_ring(r, x, y))
-    inside = outer & ~(F.when(F.size(rings) > 1, in_hole).otherwise(F.lit(False)))
+def ring_edges(rings: Column) -> Column:
+    """Every ring as an array of its edges ``(a, b)``."""
+    edges = lambda ring: F.zip_with(
+        F.slice(ring, 1, F.size(ring) - 1), F.slice(ring, 2, F.size(ring) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    )
+    return F.transform(rings, edges)
+
+
+def _within(edges: Column, x: Column, y: Column) -> Column:
+    return F.aggregate(edges, F.lit(False), lambda inside, e: inside != _edge_crosses(e["a"], e["b"], x, y))
+
+
+def in_shape(edges: Column, x: Column, y: Column) -> Column:
+    """Inside the outer ring and outside every hole; NULL coordinates -> false.
+
+    ``edges`` comes from ``ring_edges``; edges that no ray from (x, y) towards +lon
+    can cross may be missing.
+    """
+    holes = F.slice(edges, 2, F.greatest(F.size(edges) - 1, F.lit(1)))
+    inside = _within(F.get(edges, 0), x, y) & ~F.exists(holes, lambda hole: _within(hole, x, y))
     return F.coalesce(inside, F.lit(False))
 
 

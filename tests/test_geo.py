@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardledger import jobs
+from cardledger.operators import geo
 from cardledger.operators.geo import country_payment_totals, payment_countries, resolve_countries
 from tests.conftest import tables
 
@@ -71,14 +73,14 @@ def test_made_up_shapes(spark, broadcast_limit, cell):
     assert {r.txn_id: r.country for r in got} == EXPECTED
 
 
-@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_payment_countries_match_brute_force(spark, dataset):
+@pytest.mark.parametrize(("dataset", "limit"), [("sf0.001", 0), ("odd", 2_000_000)])
+def test_payment_countries_match_brute_force(spark, dataset, limit):
     folder = tables(dataset)
     shapes = spark.read.parquet(f"{folder}/country_shapes.parquet")
     shape_rows = _shape_rows(shapes)
     ledger = jobs.ledger_of(spark, folder)
     rows = {r.txn_id: r for r in ledger.select("txn_id", "lat", "lon").collect()}
-    got = payment_countries(ledger, shapes).collect()
+    got = payment_countries(ledger, shapes, broadcast_limit=limit).collect()
     assert len(got) == len(rows)
     mismatches = [
         r.txn_id for r in got
@@ -96,3 +98,25 @@ def test_country_totals_add_up(spark):
     assert sum(r.payments for r in totals) == ledger.count()
     per_country = Counter(r.country for r in payment_countries(ledger, shapes).collect())
     assert {r.country: r.payments for r in totals} == dict(per_country)
+
+
+def test_busy_places_and_missing_coordinates_are_spread(spark):
+    shapes = spark.createDataFrame(SHAPES, SHAPES_DDL)
+    rows = [(i, 5.0, 5.0) if i % 2 else (i, None, None) for i in range(4000)] + [(4000 + i, x, y) for i, x, y in POINTS]
+    points = spark.createDataFrame(rows, "txn_id bigint, lon double, lat double")
+    cells = geo.shape_cells(shapes).groupBy("cell_lat", "cell_lon").agg(F.count("*").alias("_candidates"))
+    keyed = points.withColumns({"cell_lat": F.floor(F.col("lat") / 5).cast("int"), "cell_lon": F.floor(F.col("lon") / 5).cast("int")})
+    dealt, copies = geo._in_portions(keyed, cells, points.columns)
+    key = ["cell_lat", "cell_lon", "_portion"]
+    assert dealt.groupBy(*key).count().agg(F.max("count")).first()[0] < 60
+    assert copies.count() == copies.select(*key).distinct().count()
+    found = resolve_countries(points, shapes, broadcast_limit=0).collect()
+    expected = {i: "Ucountry" if i % 2 else "N/A" for i in range(4000)} | {4000 + i: c for i, c in EXPECTED.items()}
+    assert len(found) == len(rows) and {r.txn_id: r.country for r in found} == expected
+
+
+def test_cells_inside_a_country_need_no_edges(spark):
+    cells = geo.shape_cells(spark.createDataFrame([(1, "Wide", [_square(1, 1, 44, 44)])], SHAPES_DDL)).collect()
+    covered = {(c.cell_lat, c.cell_lon) for c in cells if c.covered}
+    assert covered == {(i, j) for i in range(1, 8) for j in range(1, 8)}
+    assert all(c.edges is None for c in cells if c.covered) and len(cells) == 81
