@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators import customers as cust
-from cardledger.operators import entities, geo, quality, reports
+from cardledger.operators import entities, geo, multiline, quality, reports
 from cardledger.operators.ingest import (
     decode_records,
     drop_headers,
@@ -144,6 +144,11 @@ def resent_payment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.resent_payment_lines(record_ids(read_payment_lines(spark, tables_dir)))
 
 
+def multiline_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the delivered files that span several lines when read as quoted CSV."""
+    return multiline.multiline_records(read_payment_lines(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ entities
 
 

@@ -9,8 +9,10 @@ apply), so the files are decoded once for all reports and a lost executor
 never forces a re-decode of the input.
 
 Loading is idempotent per file: files listed in the intake's manifest of
-loaded files are skipped, and new files continue the id sequence after the
-current largest id.
+loaded files are skipped.  Ids run in the order of file names, whatever the order in
+which files are loaded.  Rows are written with ids that go on after the largest one so
+far.  When a file comes after one that its name precedes, a small table says by how much
+the ids of each file are to move, and readers add that; no row is written again.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import reports
 from cardledger.operators.ingest import REJECT_COLUMNS, check_records, record_ids
+from cardledger.operators.running import running_totals
 from cardledger.schema import HEADER_TEXT, INTAKE_SCHEMA, LEDGER_COLUMNS
 from cardledger.sinks.files import write_csv, write_json, write_parquet
 from cardledger.sinks.tables import VersionedTable
@@ -41,6 +44,26 @@ def _manifest(spark: SparkSession, intake_path: str) -> VersionedTable:
     return VersionedTable(spark, f"{intake_path}/_loads")
 
 
+def _moves(spark: SparkSession, intake_path: str) -> VersionedTable:
+    """By how much the written ids of a file differ from those that readers see."""
+    return VersionedTable(spark, f"{intake_path}/_moves")
+
+
+def _order_by_file(spark: SparkSession, intake_path: str, version: int) -> None:
+    """Brings the moves up to date after the files of manifest ``version`` came in."""
+    files = _manifest(spark, intake_path).read_all().select("file_name", "first_txn_id", "last_txn_id")
+    before = files.join(_manifest(spark, intake_path).read(version).select("file_name"), "file_name", "left_anti")
+    newest = _manifest(spark, intake_path).read(version).agg(F.min("file_name")).first()[0]
+    moves = _moves(spark, intake_path)
+    in_order = newest is None or newest > (before.agg(F.max("file_name")).first()[0] or "")
+    if in_order and moves.latest_version() is None:
+        return
+    records = F.col("last_txn_id") - F.col("first_txn_id") + 1
+    placed = running_totals(files, [F.col("file_name")], {"up_to": records})
+    move = (F.col("up_to") - F.col("last_txn_id")).cast("bigint")
+    moves.write(placed.select("file_name", move.alias("move")).filter("move != 0"), version)
+
+
 def _record_loaded_files(spark: SparkSession, intake_path: str, *, just_loaded: bool = False) -> int:
     """Bring the manifest of loaded files up to date; returns the largest id.
 
@@ -57,10 +80,10 @@ def _record_loaded_files(spark: SparkSession, intake_path: str, *, just_loaded:
     if not _path_exists(spark, intake_path):
         return last
     newer = (
-        _read_intake(spark, intake_path)
+        _written_intake(spark, intake_path)
         .filter(F.col("txn_id") > F.lit(last))
         .groupBy("file_name")
-        .agg(F.max("txn_id").alias("last_txn_id"))
+        .agg(F.min("txn_id").alias("first_txn_id"), F.max("txn_id").alias("last_txn_id"))
     )
     version = 0 if latest is None else latest + 1
     if just_loaded:
@@ -68,9 +91,13 @@ def _record_loaded_files(spark: SparkSession, intake_path: str, *, just_loaded:
         # the new largest id from the same pass.
         top = Observation("manifest")
         manifest.write(newer.observe(top, F.max("last_txn_id").alias("top")), version)
+        if version:
+            _order_by_file(spark, intake_path, version)
         return int(top.get.get("top") or last)
     if newer.count():
         manifest.write(newer, version)
+        if version:
+            _order_by_file(spark, intake_path, version)
         last = manifest.read_all().agg(F.max("last_txn_id")).first()[0] or last
     return last
 
@@ -104,13 +131,22 @@ def load_intake(spark: SparkSession, lines: DataFrame, intake_path: str, header:
     return rows
 
 
-def _read_intake(spark: SparkSession, intake_path: str) -> DataFrame:
-    """The intake table; the schema is given, as a delivery without any record leaves no file to take it from."""
+def _written_intake(spark: SparkSession, intake_path: str) -> DataFrame:
+    """The intake as written; the schema is given, as a delivery without any record leaves no file to take it from."""
     if not _path_exists(spark, intake_path):
         raise FileNotFoundError(intake_path)
     return spark.read.schema(INTAKE_SCHEMA).parquet(intake_path)
 
 
+def _read_intake(spark: SparkSession, intake_path: str) -> DataFrame:
+    """The intake with its ids in the order of file names."""
+    intake, moves = _written_intake(spark, intake_path), _moves(spark, intake_path)
+    if moves.latest_version() is None:
+        return intake
+    moved = F.col("txn_id") + F.coalesce("move", F.lit(0))
+    return intake.join(moves.read(), "file_name", "left").withColumn("txn_id", moved).drop("move")
+
+
 def read_ledger(spark: SparkSession, intake_path: str) -> DataFrame:
     """The typed ledger of an intake table."""
     return _read_intake(spark, intake_path).filter(F.col("outcome") == ACCEPTED).select(*LEDGER_COLUMNS)

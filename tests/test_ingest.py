@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from cardledger.functions import decoded_fields, parse_amount, parse_coordinate, parse_payment_date
 from cardledger.operators import reports
 from cardledger.operators.ingest import build_ledger, drop_headers, record_ids
+from cardledger.operators.multiline import multiline_records
 from cardledger.operators.ordinals import number_in_order
 from cardledger.plans.batch import load_intake, read_ledger, read_rejects
 from cardledger.sources.files import read_delivered_files
+from tests.compare import rows_of_spark
 from tests.conftest import tables
 
 # A made-up delivered file with the awkward cases: a repeated header, padded
@@ -274,3 +276,47 @@ def test_load_interrupted_before_its_manifest_is_not_loaded_twice(spark, workdir
     assert sorted(ids) == list(range(1, len(ids) + 1))
     full, full_rejects = build_ledger(lines)
     assert len(ids) == full.count() + full_rejects.count()
+
+
+def test_ids_do_not_depend_on_the_order_of_loads(spark, workdir):
+    lines = spark.read.parquet(f"{tables('sf0.001')}/payment_lines.parquet")
+    files = sorted({r.file_name for r in lines.select("file_name").distinct().collect()})
+    thirds = [files[2::3], files[0::3], files[1::3]]
+    for part in thirds:
+        load_intake(spark, lines.filter(F.col("file_name").isin(part)), f"{workdir}/intake")
+    ledger, rejects = build_ledger(lines)
+    assert rows_of_spark(read_ledger(spark, f"{workdir}/intake")) == rows_of_spark(ledger)
+    assert rows_of_spark(read_rejects(spark, f"{workdir}/intake")) == rows_of_spark(rejects)
+
+
+def _plain_records(rows):
+    """Records of two lines or more of one file, read from its start to its end."""
+    found, text, first = [], None, None
+    for line_no, line in rows:
+        text, first = (line, line_no) if text is None else (f"{text}\n{line}", first)
+        last = line_no
+        if text.count('"') % 2 == 0:
+            found.append((first, last, text))
+            text = None
+    if text is not None:
+        found.append((first, last, text))
+    fields = lambda text: 1 + sum(c == "," and text[:i].count('"') % 2 == 0 for i, c in enumerate(text))
+    return {(a, b, t.count('"') % 2 == 0, fields(t), t) for a, b, t in found if a != b}
+
+
+def test_multiline_records(spark):
+    # Made-up files: quotes closed lines later, never closed, doubled, and a line loaded twice.
+    files = {
+        "a": ['x,"one', "two, three", 'four",y', "plain,line", '"p,q",r', 'z"', "", 'w",1,2'],
+        "b": ['"never', "closed, it", "goes on"],
+        "c": ['say ""hi"",1', '"', '"'],
+        "d": ['last line opens,"'],
+    }
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    frame = spark.createDataFrame([*rows, ("a", 2, "two, three")], "file_name string, line_no long, line string").repartition(5)
+    found = {}
+    for r in multiline_records(frame).collect():
+        found.setdefault(r.file_name, set()).add(tuple(r)[1:])
+    expected = {name: _plain_records(list(enumerate(lines, 1))) for name, lines in files.items()}
+    assert found == {name: records for name, records in expected.items() if records}
+    assert len(found["a"]) == 2 and not next(iter(found["b"]))[2]
