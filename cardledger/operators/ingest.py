@@ -148,13 +148,19 @@ def typed_columns() -> list[Column]:
     return [F.when(accepted, expr).alias(name) for name, expr in values.items()]
 
 
-def check_records(numbered: DataFrame) -> DataFrame:
+def check_records(numbered: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Numbered lines with their typed values and reject ``reason`` (or NULL).
 
     Columns: the ledger columns, ``file_name``, ``line_no``, ``line``, ``reason``.
-    Typed values of rejected rows are NULL.
+    Typed values of rejected rows are NULL.  With ``on_error="fail"`` the first record
+    that does not pass the checks stops the job, and the error names its file and line.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error is quarantine or fail, not {on_error}")
     staged = stage_records(numbered, F.col("line"))
+    if on_error == "fail":
+        place = F.concat(F.lit("bad record ("), "reason", F.lit(") in "), "file_name", F.lit(", line "), F.col("line_no").cast("string"))
+        staged = staged.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(place).cast("string")))
     return staged.select("txn_id", *typed_columns(), "file_name", "line_no", "line", "reason")
 
 
@@ -168,9 +174,9 @@ def rejects(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def build_ledger(lines: DataFrame, header: str = HEADER_TEXT) -> tuple[DataFrame, DataFrame]:
+def build_ledger(lines: DataFrame, header: str = HEADER_TEXT, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """``(ledger, rejects)`` of a DataFrame of delivered lines."""
-    checked = check_records(record_ids(lines, header))
+    checked = check_records(record_ids(lines, header), on_error)
     return ledger(checked), rejects(checked)
 
 

@@ -102,9 +102,13 @@ def _record_loaded_files(spark: SparkSession, intake_path: str, *, just_loaded:
     return last
 
 
-def load_intake(spark: SparkSession, lines: DataFrame, intake_path: str, header: str = HEADER_TEXT) -> int:
+def load_intake(spark: SparkSession, lines: DataFrame, intake_path: str, header: str = HEADER_TEXT,
+                on_error: str = "quarantine") -> int:
     """Append the not yet loaded files of ``lines`` to the intake table.
 
+    A record that fails its checks goes to the rejects; with ``on_error="fail"`` it stops
+    the load, which then adds nothing.
+
     Returns the number of numbered lines added (0 when every file was loaded).
     Loaded files are listed in a small manifest (one row per file, under
     ``_loads``), so a new load never scans the intake to find them.
@@ -117,7 +121,7 @@ def load_intake(spark: SparkSession, lines: DataFrame, intake_path: str, header:
     numbered = record_ids(lines, header)
     if offset:
         numbered = numbered.withColumn("txn_id", F.col("txn_id") + F.lit(offset))
-    checked = check_records(numbered)
+    checked = check_records(numbered, on_error)
     outcome = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     staged = checked.withColumn("outcome", outcome).withColumn(
         "line", F.when(F.col("reason").isNotNull(), F.col("line"))
@@ -177,7 +181,7 @@ BATCH_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataF
 }
 
 
-def run_batch_layer(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
+def run_batch_layer(spark: SparkSession, lines: DataFrame, out_root: str, on_error: str = "quarantine") -> DataFrame:
     """Ingest ``lines`` into ``out_root/intake`` and write the five reports.
 
     Returns ``(report, rows)``: the number of rows written for each report,
@@ -185,7 +189,7 @@ def run_batch_layer(spark: SparkSession, lines: DataFrame, out_root: str) -> Dat
     """
     out_root = out_root.rstrip("/")
     intake_path = f"{out_root}/intake"
-    load_intake(spark, lines, intake_path)
+    load_intake(spark, lines, intake_path, on_error=on_error)
     ledger = read_ledger(spark, intake_path)
 
     written = []

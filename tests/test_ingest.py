@@ -16,6 +16,7 @@ from cardledger.operators.multiline import multiline_records
 from cardledger.operators.ordinals import number_in_order
 from cardledger.plans.batch import load_intake, read_ledger, read_rejects
 from cardledger.sources.files import read_delivered_files
+from cardledger.sources.kafka import subscribe
 from tests.compare import rows_of_spark
 from tests.conftest import tables
 
@@ -320,3 +321,39 @@ def test_multiline_records(spark):
     expected = {name: _plain_records(list(enumerate(lines, 1))) for name, lines in files.items()}
     assert found == {name: records for name, records in expected.items() if records}
     assert len(found["a"]) == 2 and not next(iter(found["b"]))[2]
+
+
+def test_a_bad_record_can_stop_the_load(spark, workdir):
+    good = [("a.csv", 1, "1/2/09 6:17,x,12,Visa,Ana,Lima,A1,x,1,1,Cinema")]  # made up
+    schema = "file_name string, line_no long, line string"
+    bad = spark.createDataFrame([*good, ("b.csv", 7, good[0][2].replace("12,", "twelve,"))], schema)
+    with pytest.raises(Exception, match=r"bad record \(amount\) in b.csv, line 7"):
+        load_intake(spark, bad, f"{workdir}/intake", on_error="fail")
+    assert load_intake(spark, spark.createDataFrame(good, schema), f"{workdir}/intake", on_error="fail") == 1
+    assert read_ledger(spark, f"{workdir}/intake").count() == 1
+    assert load_intake(spark, bad, f"{workdir}/intake") == 1
+    with pytest.raises(ValueError):
+        load_intake(spark, bad, f"{workdir}/intake", on_error="ignore")
+
+
+def test_topic_subscription_starts_at_the_earliest_offset():
+    """The options given to the Kafka source, taken down by a stand-in for the session."""
+
+    class Reader(dict):
+        readStream = property(lambda self: self)
+
+        def format(self, name):
+            return self.option("format", name)
+
+        def option(self, key, value):
+            self[key] = value
+            return self
+
+        def load(self):
+            return self
+
+    found = subscribe(Reader(), "broker:9092", "payments", max_offsets_per_trigger=1000, options={"kafka.security.protocol": "SSL"})
+    assert found == {
+        "format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "payments", "startingOffsets": "earliest",
+        "failOnDataLoss": "true", "maxOffsetsPerTrigger": "1000", "kafka.security.protocol": "SSL",
+    }
