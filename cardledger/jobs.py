@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators import customers as cust
-from cardledger.operators import entities, geo, multiline, quality, reports
+from cardledger.operators import entities, geo, multiline, quality, reports, travel
 from cardledger.operators.ingest import (
     decode_records,
     drop_headers,
@@ -27,6 +27,8 @@ from cardledger.operators.ingest import (
 from cardledger.plans.batch import load_intake, read_ledger, read_rejects, read_sourced_ledger, run_batch_layer
 from cardledger.plans import running
 from cardledger.plans.alerts import DailyLimitAlerts, PaymentsOnce
+from cardledger.plans.countries import NewCountryAlerts, known_countries
+from cardledger.plans.reconciliation import reconcile_layers
 from cardledger.plans.speed import TopicLedger
 from cardledger.sources.tables import (
     read_country_shapes,
@@ -321,6 +323,11 @@ def spending_abroad(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.spending_abroad(ledger_of(spark, tables_dir), read_country_shapes(spark, tables_dir))
 
 
+def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments too far from the account's previous one for anyone to have travelled there."""
+    return travel.impossible_travel(ledger_of(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ speed layer
 
 
@@ -417,6 +424,14 @@ def stream_daily_limit_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
     return alerts.run_to_end(stream_payment_messages(spark, tables_dir))
 
 
+def stream_new_country_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the topic as a stream; accounts that pay where the delivered files never saw them pay."""
+    shapes, known = read_country_shapes(spark, tables_dir), new_work_path(spark, "known-countries")
+    known_countries(ledger_of(spark, tables_dir), shapes).write.parquet(known)
+    alerts = NewCountryAlerts(spark, new_work_path(spark, "new-country-alerts"), "new-country-alerts", spark.read.parquet(known), shapes)
+    return alerts.run_to_end(stream_payment_messages(spark, tables_dir))
+
+
 def stream_daily_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the topic as a stream into payments per city and payment day, however late they arrive."""
     totals = running.running_daily_city_counts(spark, new_work_path(spark, "daily-city-counts"))
@@ -453,6 +468,12 @@ def serving_layer_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layer.run_to_end(stream_payment_messages(spark, tables_dir))
 
 
+def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and payment day, the payments that files and topic share and those that one lacks."""
+    lines, messages = read_payment_lines(spark, tables_dir), read_payment_messages(spark, tables_dir)
+    return reconcile_layers(lines, messages, new_work_path(spark, "layer-reconciliation"))
+
+
 def stream_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments per country in each micro-batch."""
     located = geo.resolve_countries(

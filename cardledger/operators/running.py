@@ -42,3 +42,23 @@ def running_totals(df: DataFrame, order: Sequence[Column], totals: Mapping[str,
         *df.columns,
         *((F.coalesce(name, nothing) + F.coalesce(f"{v}_before", nothing)).alias(name) for name, v in values.items()),
     )
+
+
+def previous_rows(df: DataFrame, order: Sequence[str], *, group: Sequence[str]) -> DataFrame:
+    """``df`` with a column ``previous``: the row just before in its group (NULL for the first).
+
+    The ``order`` columns must tell all rows of a group apart; neither they nor ``group``
+    may be NULL.  One group may hold most rows: each range of the order is worked on by
+    itself, after the last row that its groups have in earlier ranges.
+    """
+    path = new_work_path(df.sparkSession, "ranges")
+    df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_carried", F.lit(False))
+    row = F.struct(*order, *(c for c in df.columns if c not in order))
+    last = rows.groupBy("_range", *group).agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    earlier = F.lag("_last").over(Window.partitionBy(*group).orderBy("_range"))
+    carried = last.select("_range", earlier.alias("_last")).filter("_last is not null")
+    carried = carried.select("_last.*", "_range", F.lit(True).alias("_carried"))
+    in_order = Window.partitionBy("_range", *group).orderBy(*order)
+    found = rows.unionByName(carried).withColumn("previous", F.lag(row).over(in_order))
+    return found.filter(~F.col("_carried")).drop("_range", "_carried")

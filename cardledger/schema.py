@@ -26,6 +26,8 @@ RENTAL_DESCRIPTION = "leasing"
 HIGH_VALUE_LIMIT = Decimal("5000.00")
 #: An account whose payments of one day together pass this amount is reported.
 DAILY_LIMIT = Decimal("5000.00")
+#: No payer travels faster between two payments, in kilometres an hour.
+MAX_TRAVEL_KMH = 900.0
 RECENT_CUTOFF = dt.datetime(2009, 1, 20, 0, 0)
 #: From this payment time on, the serving layer counts the topic instead of the files.
 HANDOVER = dt.datetime(2009, 1, 21, 0, 0)
