@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators import customers as cust
-from cardledger.operators import entities, geo, multiline, quality, reports, travel
+from cardledger.operators import entities, geo, multiline, nearest, quality, reports, segments, travel
 from cardledger.operators.ingest import (
     decode_records,
     drop_headers,
@@ -287,6 +287,11 @@ def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.account_statements(ledger_of(spark, tables_dir))
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts in five segments by how often they pay, how much, and how much of it is leisure."""
+    return segments.customer_segments(ledger_of(spark, tables_dir))
+
+
 def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities written in several ways (padding, case) with the payments under each spelling."""
     return quality.city_spelling_variants(ledger_of(spark, tables_dir))
@@ -328,6 +333,11 @@ def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return travel.impossible_travel(ledger_of(spark, tables_dir))
 
 
+def missing_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments without a city, with the city of the nearest payment that has one."""
+    return nearest.missing_cities(ledger_of(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ speed layer
 
 
