@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; all but
 last return the documents' own columns.  ``run`` writes every stage's result to the
 session's shared folder and reads it back for the next, so a failure costs one
 stage at most.  Ids of documents must be unique and not null.
+
+Null and empty texts are scored for quality like any others; those that stay count as
+near copies of each other, and the one kept is packed as a mere end mark.  Texts of any
+length are read whole.  Further columns are kept, whatever their names.  Without
+documents, every stage returns its columns and no rows.
 """
 
 from __future__ import annotations
