@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -30,14 +32,15 @@ def _centres(points: DataFrame, segments: int, runs: int) -> list[tuple[float, .
     if len(distinct) <= segments:
         return [tuple(p) for p in distinct]
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points).select("features").cache()
+
+    def clustering(seed: int) -> tuple[int, float, list[tuple[float, ...]]]:
+        model = KMeans(k=segments, initSteps=8, maxIter=50, seed=seed).fit(vectors)
+        empty = segments - sum(size > 0 for size in model.summary.clusterSizes)
+        return empty, model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()]
+
     try:
-        best = None
-        for seed in range(runs):
-            model = KMeans(k=segments, initSteps=8, maxIter=50, seed=seed).fit(vectors)
-            used = sum(size > 0 for size in model.summary.clusterSizes)
-            found = (-used, model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()])
-            best = min(best or found, found)
-        return best[2]
+        with ThreadPool(runs) as pool:  # many short jobs, which Spark runs side by side
+            return min(pool.map(clustering, range(runs)))[2]
     finally:
         vectors.unpersist()
 
