@@ -26,30 +26,24 @@ DATE_PATTERN = r"^\[?([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2}
 
 
 def date_parts(text: Column) -> Column:
-    """The numbers of a date text split on its separators (``[`` removed)."""
-    return F.split(F.regexp_replace(text, r"^\[", ""), "[/ :]")
+    """``yy-month-day hour:minute:00`` of a date text; other text stays as it is."""
+    return F.regexp_replace(text, DATE_PATTERN, "$3-$1-$2 $4:$5:00")
 
 
 def timestamp_from_parts(text: Column, parts: Column) -> Column:
     """``TIMESTAMP_NTZ`` of ``text`` given its ``date_parts``; NULL if not valid.
 
-    The pattern match checks the shape; ``try_make_timestamp_ntz`` does the
-    calendar check (30 February or hour 25 give NULL).
+    The pattern match checks the shape; the cast does the calendar check (30
+    February or hour 25 give NULL).
     """
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    yy = part(2)
-    year = F.when(yy >= 70, yy + 1900).otherwise(yy + 2000)
-    ts = F.try_make_timestamp_ntz(year, part(0), part(1), part(3), part(4), F.lit(0))
-    return F.when(text.rlike(DATE_PATTERN), ts)
+    century = F.when(parts >= "7", F.lit("19")).otherwise(F.lit("20"))
+    return F.when(text.rlike(DATE_PATTERN), F.concat(century, parts).try_cast("timestamp_ntz"))
 
 
 def parse_payment_date(text: Column) -> Column:
     """``TIMESTAMP_NTZ`` of a payment date text, NULL when it is not valid.
 
     When parsing many rows, stage ``date_parts`` as its own column and use
-    ``timestamp_from_parts`` so the split runs once per row.
+    ``timestamp_from_parts`` so the text is rewritten once per row.
     """
     return timestamp_from_parts(text, date_parts(text))

@@ -14,25 +14,13 @@ from cardledger.schema import MONEY
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Rounding half away from zero to cents only depends on the third decimal, so
-# the text is cut after three decimals before the exact decimal cast; longer
-# fractions therefore round exactly once.
-_UP_TO_THREE_DECIMALS = r"^(-?[0-9]+(\.[0-9]{1,3})?)"
-
-# Largest magnitude that DECIMAL(18,2) holds.
-_MONEY_LIMIT = 10**16
-
-
 def is_plain_decimal(text: Column) -> Column:
     return text.rlike(PLAIN_DECIMAL)
 
 
 def parse_amount(text: Column) -> Column:
-    """DECIMAL(18,2) amount rounded half away from zero; NULL if not valid."""
-    head = F.regexp_extract(text, _UP_TO_THREE_DECIMALS, 1)
-    exact = F.round(head.try_cast("decimal(38,3)"), 2)
-    fits = F.abs(exact) < F.lit(_MONEY_LIMIT)
-    return F.when(is_plain_decimal(text) & fits, exact.cast(MONEY))
+    """DECIMAL(18,2) amount rounded half away from zero; NULL if not valid or too large."""
+    return F.when(is_plain_decimal(text), text.try_cast(MONEY))
 
 
 def amount_is_invalid(text: Column, parsed: Column | None = None) -> Column:

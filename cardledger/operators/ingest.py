@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import date_parts, timestamp_from_parts
-from cardledger.functions.fields import split_fields, unquote_field
+from cardledger.functions.fields import plain_field, plain_fields
 from cardledger.functions.values import (
     amount_is_invalid,
     coordinate_is_invalid,
@@ -71,23 +71,23 @@ def record_ids(lines: DataFrame, header: str = HEADER_TEXT) -> DataFrame:
 
 
 def with_split(df: DataFrame, line: Column, name: str) -> DataFrame:
-    """``df`` plus the raw field array of ``line`` as column ``name``.
+    """``df`` plus the field array of ``line`` as column ``name``.
 
     The split is produced by a generator (one row per one-element array), so a
     later filter on anything derived from it stops above the generator:
     pushing a filter through a projection copies the aliased expressions, and
     the regular-expression split would otherwise run once per reference.
     """
-    return df.select(*df.columns, F.explode(F.array(split_fields(line))).alias(name))
+    return df.select(*df.columns, F.explode(F.array(plain_fields(line))).alias(name))
 
 
 def decode_records(numbered: DataFrame) -> DataFrame:
-    """Raw text fields f0..f10 and the field count of every numbered line."""
+    """Text fields f0..f10 and the field count of every numbered line."""
     raw = F.col("_raw")
     return with_split(numbered, F.col("line"), "_raw").select(
         "txn_id",
         F.size(raw).cast("int").alias("n_fields"),
-        *(unquote_field(F.get(raw, i)).alias(f"f{i}") for i in range(FIELD_COUNT)),
+        *(plain_field(raw, i).alias(f"f{i}") for i in range(FIELD_COUNT)),
     )
 
 
@@ -99,7 +99,7 @@ STAGING_COLUMNS = ("_n", *(f"_f{i}" for i in USED_FIELDS), "_date_parts", "_amou
 def stage_records(df: DataFrame, line: Column, valid: Column | None = None) -> DataFrame:
     """Adds the staged fields of ``line`` and the record's ``reason``.
 
-    Every used field is unquoted once and amount and coordinates are parsed
+    Every used field is taken once and amount and coordinates are parsed
     once; the reject reason is derived from those parsed values.  ``valid``
     marks records whose text could be decoded at all (reason ``encoding``).
     Drop ``STAGING_COLUMNS`` after taking ``typed_columns``.
@@ -108,7 +108,7 @@ def stage_records(df: DataFrame, line: Column, valid: Column | None = None) -> D
     staged = with_split(df, line, "_raw").select(
         *df.columns,
         F.size(raw).alias("_n"),
-        *(unquote_field(F.get(raw, i)).alias(f"_f{i}") for i in USED_FIELDS),
+        *(plain_field(raw, i).alias(f"_f{i}") for i in USED_FIELDS),
     )
     staged = staged.select(
         "*",
@@ -182,7 +182,7 @@ def build_ledger(lines: DataFrame, header: str = HEADER_TEXT, on_error: str = "q
 
 def payment_date_texts(numbered: DataFrame) -> DataFrame:
     """Distinct non-NULL date texts (field 0) with their parsed timestamp."""
-    date_text = unquote_field(F.get(F.col("_raw"), F_DATE))
+    date_text = plain_field(F.col("_raw"), F_DATE)
     texts = (
         with_split(numbered.select("line"), F.col("line"), "_raw")
         .select(date_text.alias("date_text"))

@@ -7,8 +7,10 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardledger import jobs
+from cardledger.operators.ingest import check_records
 from cardledger.sources.tables import read_payment_messages
 from cardledger.streaming.decode import accepted_messages
 from cardledger.streaming.state import daily_city_counts
@@ -92,3 +94,12 @@ def test_reports_read_only_the_ledger_partition(spark):
     scans = [line for line in text.splitlines() if "PartitionFilters" in line]
     assert scans and all("outcome" in line and "accepted" in line for line in scans)
     assert all("line:" not in line for line in text.splitlines() if "ReadSchema" in line)
+
+
+def test_decoding_is_small_enough_to_be_compiled(spark):
+    """The JVM leaves methods above 8,000 bytes uncompiled, which makes every record several times slower."""
+    rows = [("a.csv", 1, "1/1/09 3:50,R1,70,Orbis,Ann,Lima,AC1,POS,9.2,-36.7,Groceries")]  # made up for the test
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").withColumn("txn_id", F.col("line_no"))
+    stages = check_records(lines)._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) < 8000
