@@ -58,6 +58,8 @@ _MICROS = 1_000_000
 #: Seconds of time that one slot of staged messages may cover, and how many slots a trigger writes.
 SLOT_SECONDS = (300, 3_600, 86_400)
 MAX_SLOTS = 50
+#: Up to so many windows that were emitted again are sent to every task that reads the ledger.
+BROADCAST_WINDOWS = 1_000_000
 
 
 class TopicLedger:
@@ -233,7 +235,20 @@ class TopicLedger:
         """Every numbered message as it stands, accepted or rejected: each window's newest revision."""
         if not path_exists(self.spark, f"{self.root}/ledger"):
             return check_messages(self.spark.createDataFrame([], MESSAGES_SCHEMA), self.batch_seconds)
-        return newest_revision(self.spark.read.parquet(f"{self.root}/ledger")).drop("revision")
+        return self._standing(f"{self.root}/ledger")
+
+    def _standing(self, path: str) -> DataFrame:
+        """The rows of each window's newest revision; only windows emitted again are looked up."""
+        rows = self.spark.read.parquet(path)
+        if len([name for name in folder_names(self.spark, path) if name.startswith("revision=")]) > 1:
+            revisions = rows.groupBy("batch_start").agg(F.max("revision").alias("_newest"), F.min("revision").alias("_oldest"))
+            again = revisions.where("_oldest < _newest").drop("_oldest")
+            windows = again.count()
+            if windows > BROADCAST_WINDOWS:
+                rows = newest_revision(rows)
+            elif windows:
+                rows = rows.join(F.broadcast(again), "batch_start", "left").where("_newest is null or revision = _newest").drop("_newest")
+        return rows.drop("revision")
 
 
 class SpeedLayer(TopicLedger):
@@ -293,7 +308,7 @@ class SpeedLayer(TopicLedger):
 
     def output(self, name: str) -> DataFrame:
         """The rows of an output as they stand: each window's newest revision."""
-        return newest_revision(self.spark.read.parquet(self._output_path(name))).drop("revision")
+        return self._standing(self._output_path(name))
 
     def output_rows(self) -> DataFrame:
         """``(output, rows)``: rows that stand in each of the seven outputs."""

@@ -127,6 +127,24 @@ def test_late_messages_read_only_their_own_minutes(spark, workdir, monkeypatch):
     assert [found[late, 1], found[late, 2]] == [7, 100]
 
 
+def test_reading_the_ledger_moves_no_rows_between_tasks(spark, workdir):
+    from cardledger.plans.speed import TopicLedger
+
+    layer = TopicLedger(spark, f"{workdir}/ledger", lateness_seconds=0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ledger were large
+    try:
+        layer.handle(spark.createDataFrame([_at(60 * m, m) for m in range(9)], MESSAGES_SCHEMA), 0)
+        layer.flush()
+        plan = lambda: layer.checked()._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan() and "Exchange" not in plan()
+        layer.handle(spark.createDataFrame([_at(61, 100)], MESSAGES_SCHEMA), 1)
+        assert "BroadcastHashJoin" in plan() and "SortMergeJoin" not in plan()
+        assert sorted(r.offset for r in layer.checked().collect()) == [*range(9), 100]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_staged_messages_go_after_their_time(spark, workdir):
     import os
 
