@@ -42,6 +42,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.schema import MESSAGES_SCHEMA, MICRO_BATCH_SECONDS
+from cardledger.sinks.files import write_text_folders
 from cardledger.sinks.tables import VersionedTable, remove_made
 from cardledger.sinks.topics import FolderPublisher, newest_revision
 from cardledger.sources.tables import stream_payment_messages
@@ -295,16 +296,8 @@ class SpeedLayer(TopicLedger):
     def _write_batches(self, rows: DataFrame, name: str) -> None:
         """One text folder per batch; a batch written before is replaced."""
         value = F.to_json(F.struct(*[c for c in rows.columns if c != "batch_start"]))
-        (
-            rows.select(value.alias("value"), _utc_label(F.col("batch_start")).alias("batch"))
-            # Spread the batches over all cores, so a catch-up emission of many
-            # windows writes their folders in parallel.
-            .repartition(self.spark.sparkContext.defaultParallelism, "batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .text(self.text_path(name))
-        )
+        lines = rows.select(value.alias("value"), _utc_label(F.col("batch_start")).alias("batch"))
+        write_text_folders(lines, self.text_path(name), "batch")
 
     def output(self, name: str) -> DataFrame:
         """The rows of an output as they stand: each window's newest revision."""
