@@ -87,7 +87,9 @@ def resolve_countries(
         joined = keyed.join(per_cell, [*keys, "_portion"], "left").drop("_portion")
     containing = F.filter("_candidates", lambda c: c["covered"] | in_shape(c["edges"], x, y))
     country = F.when(x.isNotNull() & y.isNotNull(), F.array_min(F.transform(containing, lambda c: c["country"])))
-    return joined.withColumn(country_col, F.coalesce(country, F.lit(DEFAULT_LABEL))).drop(*keys, "_candidates")
+    # From a generator, through which no filter is pushed: the outlines are tested once per point.
+    found = F.explode(F.array(F.coalesce(country, F.lit(DEFAULT_LABEL))))
+    return joined.withColumn(country_col, found).drop(*keys, "_candidates")
 
 
 def _in_portions(keyed: DataFrame, per_cell: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:

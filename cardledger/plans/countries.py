@@ -20,15 +20,15 @@ from cardledger.streaming.decode import accepted_messages
 KEY = ["account", "country"]
 
 
-def _first_payments(payments: DataFrame, shapes: DataFrame, place: list[str]) -> DataFrame:
-    """``(account, country, first)``: the least ``place`` of each account's payments in a country."""
-    located = resolve_countries(payments.filter("account is not null").select("account", "lat", "lon", *place), shapes)
-    return located.filter(F.col("country") != DEFAULT_LABEL).groupBy(*KEY).agg(F.min(F.struct(*place)).alias("first"))
+def _located(payments: DataFrame, shapes: DataFrame, *columns: str) -> DataFrame:
+    """``(account, country)`` and ``columns`` of the payments whose account and country are known."""
+    points = payments.filter("account is not null").select("account", "lat", "lon", *columns)
+    return resolve_countries(points, shapes).filter(F.col("country") != DEFAULT_LABEL).select(*KEY, *columns)
 
 
 def known_countries(ledger: DataFrame, shapes: DataFrame) -> DataFrame:
     """``(account, country)``: where each account has paid according to the ledger."""
-    return _first_payments(ledger, shapes, ["txn_id"]).select(*KEY)
+    return _located(ledger, shapes).distinct()
 
 
 class NewCountryAlerts(TopicTables):
@@ -49,7 +49,8 @@ class NewCountryAlerts(TopicTables):
         self.alerts = PartedTable(spark, f"{self.root}/alerts", KEY, parts, keep=KEPT_VERSIONS)
 
     def handle(self, batch: DataFrame, trigger: int) -> None:
-        paid = _first_payments(accepted_messages(batch), self.shapes, ["timestamp", "partition", "offset", "amount"])
+        place = ["timestamp", "partition", "offset", "amount"]
+        paid = _located(accepted_messages(batch), self.shapes, *place).groupBy(*KEY).agg(F.min(F.struct(*place)).alias("first"))
         new = paid.join(self.known, KEY, "left_anti").join(self.known, "account", "left_semi")
         earliest = lambda rows: rows.groupBy(*KEY).agg(F.min(F.struct("first", "changed")).alias("kept")).select(*KEY, "kept.*")
         merge = lambda current, found: found if current is None else earliest(current.unionByName(found))

@@ -49,6 +49,8 @@ def _decode(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     with_text = messages.withColumn("_valid", F.is_valid_utf8(text))
     staged = stage_records(with_text, F.when(F.col("_valid"), text), valid=F.col("_valid"))
+    # From a generator: filters on the reason stop above it and do not copy the checks into themselves.
+    staged = staged.withColumn("reason", F.explode(F.array("reason")))
     return staged.select(*messages.columns, *typed_columns(), "reason")
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cardledger import jobs
 from cardledger.operators.ingest import check_records
-from cardledger.sources.tables import read_payment_messages
+from cardledger.plans.countries import known_countries
+from cardledger.sources.tables import read_country_shapes, read_payment_messages
 from cardledger.streaming.decode import accepted_messages
 from cardledger.streaming.state import daily_city_counts
 from tests.conftest import tables
@@ -96,10 +97,25 @@ def test_reports_read_only_the_ledger_partition(spark):
     assert all("line:" not in line for line in text.splitlines() if "ReadSchema" in line)
 
 
+def method_sizes(df) -> list[int]:
+    stages = df._jdf.queryExecution().debug().codegenToSeq()
+    return [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+
+
 def test_decoding_is_small_enough_to_be_compiled(spark):
     """The JVM leaves methods above 8,000 bytes uncompiled, which makes every record several times slower."""
     rows = [("a.csv", 1, "1/1/09 3:50,R1,70,Orbis,Ann,Lima,AC1,POS,9.2,-36.7,Groceries")]  # made up for the test
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").withColumn("txn_id", F.col("line_no"))
-    stages = check_records(lines)._jdf.queryExecution().debug().codegenToSeq()
-    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    sizes = method_sizes(check_records(lines))
     assert sizes and max(sizes) < 8000
+
+
+def test_filters_on_messages_do_not_repeat_the_checks(spark):
+    paid = accepted_messages(read_payment_messages(spark, tables("sf0.001"))).filter("account is not null")
+    sizes = method_sizes(paid.select("account", "lat", "lon", "timestamp", "partition", "offset", "amount"))
+    assert sizes and max(sizes) < 8000
+
+
+def test_known_countries_test_the_outlines_once_and_need_no_sort(spark):
+    text = plan_text(known_countries(jobs.ledger_of(spark, tables("sf0.001")), read_country_shapes(spark, tables("sf0.001"))))
+    assert text.count("array_min(transform(filter(") == 1 and "SortAggregate" not in text
