@@ -69,9 +69,10 @@ def nearest_places(wanted: DataFrame, places: DataFrame, label: str) -> DataFram
     held.groupBy("cell").agg(*bounds, F.min(F.struct(*AXES)).alias("sample")).write.parquet(f"{path}/cells")
     finest = spark.read.parquet(f"{path}/cells").select("*", "sample.*")
 
-    searches = _on_sphere(wanted.select("lat", "lon")).withColumn("cell", F.lit(0).cast("bigint"))
+    # One cell holds everything at first. It is computed, as a join on constants would be a nested loop.
+    searches = _on_sphere(wanted.select("lat", "lon")).withColumn("cell", _cell(0))
     for depth, bits in enumerate(LEVELS):
-        parent = _cell(LEVELS[depth - 1]) if depth else F.lit(0).cast("bigint")
+        parent = _cell(LEVELS[depth - 1] if depth else 0)
         merged = [f(f"{name}_{a}").alias(f"{name}_{a}") for a in AXES for name, f in (("low", F.min), ("high", F.max))]
         nodes = finest.groupBy(parent.alias("parent"), _cell(bits).alias("child")).agg(*merged, F.min("sample").alias("sample"))
         nodes = nodes.select("parent", "child", F.struct(*(f"{n}_{a}" for a in AXES for n in ("low", "high"))).alias("box"), "sample")
